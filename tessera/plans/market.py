@@ -171,7 +171,7 @@ def market_validation_report(spark: SparkSession, root: str) -> DataFrame:
     return market_report(clean_prices(load_bars(spark, root)))
 
 
-def market_report_lines(spark: SparkSession, root: str) -> DataFrame:
+def validation_report_write(spark: SparkSession, root: str) -> DataFrame:
     """The report text the daily job writes, as ``line_no, text`` rows."""
     return report_lines(market_validation_report(spark, root), MARKET_PASS_MESSAGE)
 
