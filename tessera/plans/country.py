@@ -45,6 +45,7 @@ from tessera.operators.quantiles import (
     exact_quantile_value,
 )
 from tessera.session import SMALL_SIDE_ROWS, collect_bounded, read_table
+from tessera.sources.csv import read_csv
 
 REQUIRED = ["population", "gdp", "surface_area"]
 ORDER = "seq"
@@ -319,3 +320,18 @@ def approx_median_impute(spark: SparkSession, root: str) -> DataFrame:
         F.percentile_approx(F.col(c), 0.5, 10_000).alias(c) for c in REQUIRED
     ]).collect()[0]
     return impute_with(areas.select("seq", *REQUIRED), {c: r[c] for c in REQUIRED})
+
+
+# --- files ------------------------------------------------------------------------------
+
+# Column types of the statistics file when it arrives as CSV (other columns stay text).
+AREA_CSV_TYPES = {
+    "year": "int", "population": "double", "gdp": "double", "surface_area": "double",
+    "life_expectancy": "double", "unemployment_rate": "double",
+}
+
+
+def read_area_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the statistics file from CSV: typed columns, NA tokens as null,
+    ``line_order`` in file order; fails unless the three measures exist."""
+    return read_csv(spark, path, AREA_CSV_TYPES, multi_line=True, required=REQUIRED)

@@ -32,7 +32,8 @@ from tessera.operators.quality import (
     validation_report,
 )
 from tessera.operators.timeseries import MARKET_MEASURES, with_market_measures
-from tessera.session import read_table
+from tessera.session import read_table, shared_work_dir
+from tessera.sources.csv import read_csv, read_lines, write_csv, write_lines
 
 KEYS = ["index_name", "trade_date"]
 ORDER = "seq"
@@ -171,7 +172,7 @@ def market_validation_report(spark: SparkSession, root: str) -> DataFrame:
     return market_report(clean_prices(load_bars(spark, root)))
 
 
-def validation_report_write(spark: SparkSession, root: str) -> DataFrame:
+def market_report_lines(spark: SparkSession, root: str) -> DataFrame:
     """The report text the daily job writes, as ``line_no, text`` rows."""
     return report_lines(market_validation_report(spark, root), MARKET_PASS_MESSAGE)
 
@@ -263,3 +264,37 @@ def index_coverage_summary(spark: SparkSession, root: str) -> DataFrame:
             F.count_if(F.col("trade_date").isNull()).alias("null_dates"),
         )
     )
+
+
+# --- files ------------------------------------------------------------------------
+
+# Column types of the price export when it arrives as CSV (other columns stay text).
+PRICE_CSV_TYPES = {
+    "open_px": "double", "high_px": "double", "low_px": "double", "close_px": "double",
+    "volume": "double", "turnover": "double", "pe_ratio": "double", "pb_ratio": "double",
+    "div_yield": "double",
+}
+
+
+def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the price export from CSV files: typed columns, NA tokens as null,
+    and ``line_order`` giving file order (file name, then line)."""
+    return read_csv(spark, path, PRICE_CSV_TYPES, multi_line=True)
+
+
+def csv_table_write(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned prices as CSV (replacing the folder) and read them back typed."""
+    cleaned = clean_prices(load_bars(spark, root))
+    path = out_dir or shared_work_dir(spark, "cleaned-prices")
+    write_csv(cleaned, path, [ORDER])
+    types = {f.name: f.dataType.simpleString() for f in cleaned.schema.fields}
+    return read_csv(spark, path, types, order_col=None).select(*cleaned.columns)
+
+
+def validation_report_write(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the market report as one text file and read its lines back."""
+    lines = [r["text"] for r in report_lines(market_validation_report(spark, root),
+                                             MARKET_PASS_MESSAGE).orderBy("line_no").collect()]
+    path = out_dir or shared_work_dir(spark, "market-report")
+    write_lines(spark, lines, path)
+    return read_lines(spark, path)
