@@ -335,3 +335,23 @@ def read_area_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the statistics file from CSV: typed columns, NA tokens as null,
     ``line_order`` in file order; fails unless the three measures exist."""
     return read_csv(spark, path, AREA_CSV_TYPES, multi_line=True, required=REQUIRED)
+
+
+# --- model-based imputation ---------------------------------------------------------------
+
+GDP_MODEL_FEATURES = {"log_features": ["population", "surface_area"], "numeric": ["year"],
+                      "categorical": ["region"]}
+
+
+def learned_gdp_imputation(spark: SparkSession, root: str) -> DataFrame:
+    """Missing GDP predicted from population, surface area, region and year.
+
+    A log-linear regression fitted on the rows with positive GDP; rows it
+    cannot score keep the median fallback. ``gdp_source`` tells which.
+    """
+    from tessera.operators.imputation import impute_with_model
+
+    areas = load_areas(spark, root).select("seq", "area_code", "region", "year", *REQUIRED)
+    return impute_with_model(areas, "gdp", **GDP_MODEL_FEATURES).select(
+        "seq", "area_code", "year", "gdp", "gdp_source"
+    )
