@@ -298,3 +298,24 @@ def validation_report_write(spark: SparkSession, root: str, out_dir: str | None
     path = out_dir or shared_work_dir(spark, "market-report")
     write_lines(spark, lines, path)
     return read_lines(spark, path)
+
+
+# --- further reports -----------------------------------------------------------------
+
+def series_fill_validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Checks of the per-index filled prices (the report the series-fill job writes)."""
+    return market_report(clean_prices(load_bars(spark, root), per_series=True))
+
+
+def index_return_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per index, the daily job's finite daily returns: count, mean, sample
+    standard deviation, smallest and largest."""
+    measured = market_indicators_job(spark, root).where(F.col("index_name").isNotNull())
+    r = F.when(F.abs(F.col("daily_return")) != F.lit(float("inf")), F.col("daily_return"))
+    return measured.groupBy("index_name").agg(
+        F.count(r).alias("return_count"),
+        F.avg(r).alias("mean_return"),
+        F.stddev_samp(r).alias("return_stddev"),
+        F.min(r).alias("min_return"),
+        F.max(r).alias("max_return"),
+    )

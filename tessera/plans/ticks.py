@@ -224,3 +224,9 @@ def approx_tick_price_median_daily(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("symbol", "trade_date")
         .agg(F.percentile_approx("price", 0.5, 10_000).alias("median_price"))
     )
+
+
+def tick_bars_validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Checks of the daily bars built from the feed: missing cells, negative
+    prices, repeated symbol-day keys (the report the tick indicator job writes)."""
+    return validation_report(tick_daily_bars(spark, root), bar_checks())
