@@ -44,7 +44,7 @@ from tessera.operators.quantiles import (
     exact_quantile,
     exact_quantile_value,
 )
-from tessera.session import SMALL_SIDE_ROWS, collect_bounded, read_table
+from tessera.session import SMALL_SIDE_ROWS, collect_bounded, materialize, read_table
 from tessera.sources.csv import read_csv
 
 REQUIRED = ["population", "gdp", "surface_area"]
@@ -95,7 +95,9 @@ def repaired_rows(areas: DataFrame) -> tuple[DataFrame, dict]:
     """
     require_columns(areas, REQUIRED)
     imputed, medians = impute_median(areas, REQUIRED)
-    filled = fill_gaps(imputed, ORDER)
+    # The filled table feeds three more passes (first values, the cap, the
+    # regional totals) and the result: compute the fill windows once.
+    filled = materialize(fill_gaps(imputed, ORDER))
     filled = fill_leading_from_first(filled, ORDER)
     ratios = with_ratios(filled)
     _, cap = exact_quantile_value(ratios, "gdp_per_capita", 0.99)

@@ -42,8 +42,16 @@ def utc_date(ts: str | Column) -> Column:
 
 
 def dedup_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per ``tick_id``. Copies are exact, so which one survives does not matter."""
-    return ticks.dropDuplicates(["tick_id"])
+    """One row per ``tick_id``.
+
+    Resent messages are exact copies of the original row, so removing equal
+    rows removes exactly the resends. ``distinct`` plans as a hash aggregation
+    with map-side combine (copies on one task collapse before the shuffle),
+    where ``dropDuplicates(["tick_id"])`` would need sort-based ``first()``
+    aggregates for the other columns. Project the needed columns first so the
+    shuffle carries only them.
+    """
+    return ticks.distinct()
 
 
 def tick_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -55,6 +55,26 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/tessera-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several later passes.
+
+    With a checkpoint folder configured the result is checkpointed there (the
+    lineage is cut, so a lost executor costs a re-read, not a recompute);
+    otherwise it is persisted to memory and disk.
+    """
+    spark = df.sparkSession
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 def buckets_for(count: int, target_rows: int, max_buckets: int = 50_000) -> int:
     """Number of ordered buckets so each holds about ``target_rows`` rows."""
     if count <= 0:
