@@ -119,3 +119,25 @@ def test_bar_returns_stream_equals_batch(spark, data_dir, out_dir):
         | ~F.col("g.weekly_return").eqNullSafe(F.col("e.weekly_return"))
     )
     assert got.count() == bars.count() and diff.count() == 0
+
+
+def test_tick_returns_store_handles_late_ticks(spark, out_dir):
+    from tessera.streaming.returns import TickReturnStore
+
+    rows = _made_up_feed(n=600, seed=9)
+    distinct = ticks.dedup_ticks(spark.createDataFrame(rows, FEED_SCHEMA))
+    # Batches in arrival order: late ticks land after later trades of their symbol.
+    ordered = sorted({r[0]: r for r in rows}.values(), key=lambda r: r[7])
+    store = TickReturnStore(spark, os.path.join(out_dir, "store"), lookback_buckets=2)
+    for k, start in enumerate(range(0, len(ordered), 150)):
+        store.apply_batch(spark.createDataFrame(ordered[start:start + 150], FEED_SCHEMA), k)
+    priced = distinct.where(F.col("price").isNotNull()).select("tick_id", "symbol", "event_time", "price")
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("symbol").orderBy("event_time", "tick_id")
+    expected = {r.tick_id: r.r for r in priced.select(
+        "tick_id", (F.col("price") / F.lag("price").over(w) - 1).alias("r")).collect()}
+    got = {r.tick_id: r.tick_return for r in store.read_returns().collect()}
+    assert got.keys() == expected.keys()
+    for k, v in expected.items():
+        assert (v is None and got[k] is None) or abs(got[k] - v) < 1e-12
