@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 REPORT_COLUMNS = ["position", "check", "violations", "passed", "message"]
@@ -73,7 +73,7 @@ def upper_outlier_check(column: str, cap: float | None, message: str = OUTLIER_M
 
 
 def validation_report(df: DataFrame, checks: list[Check]) -> DataFrame:
-    """Run every check over ``df`` and return the report rows (position order)."""
+    """Run every check over ``df`` and return the report rows (one per check)."""
     spark = df.sparkSession
     simple = [(i, c) for i, c in enumerate(checks, start=1) if c.violating is not None]
     parts = []
@@ -117,7 +117,7 @@ def validation_report(df: DataFrame, checks: list[Check]) -> DataFrame:
         "violations",
         (F.col("violations") == 0).alias("passed"),
         F.when(F.col("violations") != 0, messages[F.col("position")]).alias("message"),
-    ).orderBy("position")
+    )
 
 
 @dataclass
@@ -135,9 +135,7 @@ def decide(report: DataFrame, checks: list[Check], pass_message: str) -> Verdict
     blocking = {i for i, c in enumerate(checks, start=1) if c.blocking}
     failed = [r for r in rows if not r["passed"]]
     passed = not any(r["position"] in blocking for r in failed)
-    lines = [r["message"] for r in failed if r["message"]] or [pass_message]
-    if not failed:
-        lines = [pass_message]
+    lines = [r["message"] or r["check"] for r in failed] if failed else [pass_message]
     return Verdict(passed=passed, lines=lines, rows=rows)
 
 
@@ -156,7 +154,5 @@ def report_lines(report: DataFrame, pass_message: str) -> DataFrame:
 
 
 def _by_position():
-    from pyspark.sql import Window
-
     # A report holds one row per check (a handful), so one ordered partition is fine.
     return Window.orderBy("position")

@@ -32,7 +32,6 @@ from tessera.operators.features import add_ratio, add_share_of_group
 from tessera.operators.fill import fill_gaps, fill_leading_from_first
 from tessera.operators.profile import missing_profile, repeated_rows, sign_profile
 from tessera.operators.quality import (
-    COUNTRY_PASS_MESSAGE,
     missing_check,
     negative_check,
     upper_outlier_check,
