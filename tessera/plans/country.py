@@ -356,3 +356,37 @@ def learned_gdp_imputation(spark: SparkSession, root: str) -> DataFrame:
     return impute_with_model(areas, "gdp", **GDP_MODEL_FEATURES).select(
         "seq", "area_code", "year", "gdp", "gdp_source"
     )
+
+
+# --- region consistency ----------------------------------------------------------------------
+
+def normalized_region(c: str = "region"):
+    """Region compared loosely: surrounding spaces removed, lower case."""
+    return F.lower(F.trim(F.col(c)))
+
+
+def area_region_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Per country: how the typed region of its rows compares with the listed one.
+
+    ``exact_match``: typed equals listed; ``spelling_variant``: equal only after
+    trimming spaces and ignoring case; ``mismatch``: a different region;
+    ``missing_region``: no typed region; ``unlisted``: typed, but the country
+    has no listed region (or is not in the list).
+    """
+    rows = area_stats_with_country(spark, root)
+    typed, listed = F.col("region"), F.col("listed_region")
+    return rows.groupBy("country_code").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(typed.isNull()).alias("missing_region"),
+        F.count_if(typed == listed).alias("exact_match"),
+        F.count_if((typed != listed) & (normalized_region("region") == normalized_region("listed_region")))
+        .alias("spelling_variant"),
+        F.count_if(normalized_region("region") != normalized_region("listed_region")).alias("mismatch"),
+        F.count_if(typed.isNotNull() & listed.isNull()).alias("unlisted"),
+    )
+
+
+def regional_gdp_share_normalized(spark: SparkSession, root: str) -> DataFrame:
+    """Each row's share of its region's GDP, regions compared trimmed and case-free."""
+    areas = load_areas(spark, root).select("seq", normalized_region().alias("region"), "gdp")
+    return add_share_of_group(areas, "gdp", ["region"], "regional_gdp_ratio")

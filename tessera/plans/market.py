@@ -319,3 +319,28 @@ def index_return_summary(spark: SparkSession, root: str) -> DataFrame:
         F.min(r).alias("min_return"),
         F.max(r).alias("max_return"),
     )
+
+
+def market_indicators_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Indicators on the corrected export in session order.
+
+    Late corrections are merged first (the last line of each index and date
+    wins), lines without an index or date are left out, each series is put in
+    trade-date order (ISO text sorts as dates), gaps are filled within the
+    series, then the six measures are computed. Unlike the daily job this does
+    not depend on how the export file happens to be ordered.
+    """
+    latest = latest_session_rows(
+        load_bars(spark, root).where(F.col("index_name").isNotNull() & F.col("trade_date").isNotNull())
+    )
+    day_number = F.regexp_replace("trade_date", "-", "").try_cast("long")
+    filled = fill_gaps(latest, ["trade_date", ORDER], ["close_px"], partition_by=["index_name"],
+                       bucket=F.floor(day_number / 10000).cast("long"))
+    out = with_market_measures(
+        filled.select(ORDER, *KEYS, "close_px"),
+        key="index_name",
+        order_by=["trade_date", ORDER],
+        order_value=day_number,
+        close="close_px",
+    )
+    return out.select(ORDER, *KEYS, *MARKET_MEASURES)
