@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from tessera.session import buckets_for, one_row
 
 DEFAULT_BUCKET_ROWS = 2_000_000
+# Below this many rows per bucket, extra buckets cost more than they save.
+MIN_BUCKET_ROWS = 5_000
 _B = "_fill_bucket"
 
 
@@ -36,14 +38,17 @@ def order_buckets(
 
     Bounds come from the column's values (min, max, count), so the same row
     always lands in the same bucket whichever plan evaluates the expression.
-    Returns ``None`` when one bucket holds everything.
+    Returns ``None`` when one bucket holds everything (small tables).
     """
     r = one_row(df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))))
     lo, hi, n = r[0], r[1], r[2]
     if lo is None:
         return None
-    nb = buckets_for(n, target_rows)
-    if nb == 1:
+    # At least one bucket per core once buckets would still hold a few
+    # thousand rows, so even mid-sized tables fill in parallel.
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    nb = max(buckets_for(n, target_rows), min(cores, n // MIN_BUCKET_ROWS))
+    if nb <= 1:
         return None
     width = max(1, math.ceil((hi - lo + 1) / nb))
     return F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")

@@ -8,7 +8,7 @@ key is null get null measures.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tessera.functions.arith import finite_or_null, ratio_minus_one
@@ -33,11 +33,21 @@ def _key_present(keys: list[str]) -> Column:
 
 
 def pct_change(c: Column | str, periods: int, w: WindowSpec) -> Column:
-    """``c / (c, periods rows earlier) - 1`` with the zero-division rule."""
+    """``c / (c, periods rows earlier) - 1`` with the zero-division rule.
+
+    The guarded division refers to the lagged value several times; callers in
+    hot paths should put the lag in a column first (see ``with_lags``) so the
+    window function is evaluated once.
+    """
     c = F.col(c) if isinstance(c, str) else c
     return ratio_minus_one(c, F.lag(c, periods).over(w))
 
 
+def with_lags(d: DataFrame, c: str, periods: list[int], w: WindowSpec) -> DataFrame:
+    """Add ``_lag{p}`` columns holding ``c`` from ``p`` rows earlier."""
+    return d.withColumns({f"_lag{p}": F.lag(c, p).over(w) for p in periods})
+
+
 def rolling_mean(c: Column | str, n: int, w: WindowSpec) -> Column:
     """Mean of the last ``n`` rows; null unless all ``n`` values are finite."""
     c = finite_or_null(c)
@@ -76,10 +86,11 @@ def with_market_measures(
     keyed = _key_present([key])
 
     def compute(d: DataFrame, w: WindowSpec) -> DataFrame:
-        d = d.withColumn("_daily", pct_change(close, 1, w))
+        d = with_lags(d, close, [1, 5], w)
+        d = d.withColumn("_daily", ratio_minus_one(F.col(close), F.col("_lag1")))
         cols = {
             "daily_return": F.col("_daily"),
-            "weekly_return": pct_change(close, 5, w),
+            "weekly_return": ratio_minus_one(F.col(close), F.col("_lag5")),
             "7_day_volatility": rolling_std("_daily", 7, w),
             "30_day_volatility": rolling_std("_daily", 30, w),
             "7_day_moving_avg": rolling_mean(close, 7, w),
@@ -87,7 +98,7 @@ def with_market_measures(
         }
         return d.withColumns(
             {m: F.when(keyed, cols[m]).cast("double") for m in measures}
-        ).drop("_daily")
+        ).drop("_daily", "_lag1", "_lag5")
 
     # The 30-row volatility looks 30 prices back (29 returns, each one more).
     return keyed_window(df, [key], order_by, order_value, 30, compute, target_rows)
@@ -108,7 +119,8 @@ def with_tick_measures(
     """
 
     def compute(d: DataFrame, w: WindowSpec) -> DataFrame:
-        d = d.withColumn("tick_return", pct_change(price, 1, w))
+        d = with_lags(d, price, [1], w)
+        d = d.withColumn("tick_return", ratio_minus_one(F.col(price), F.col("_lag1"))).drop("_lag1")
         frame = w.rowsBetween(-29, 0)
         return d.withColumns({
             "volatility_30": rolling_std("tick_return", 30, w),
@@ -118,13 +130,3 @@ def with_tick_measures(
         })
 
     return keyed_window(df, [key], order_by, order_value, 30, compute, target_rows)
-
-
-def unix_micros_of(ts: str) -> Column:
-    """Numeric order value for a timestamp column (microseconds since epoch)."""
-    return F.unix_micros(F.col(ts))
-
-
-def series_window(key: str, order_by: list[str]) -> WindowSpec:
-    """Plain per-key window, for callers that know their keys are bounded."""
-    return Window.partitionBy(key).orderBy(*order_by)
