@@ -70,6 +70,7 @@ def with_market_measures(
     close: str,
     measures: list[str] | None = None,
     target_rows: int = DEFAULT_SEGMENT_ROWS,
+    plan_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the six market measures per ``key`` in ``order_by`` order.
 
@@ -77,7 +78,8 @@ def with_market_measures(
     volatilities are rolling sample standard deviations of the daily return
     over 7 and 30 rows; moving averages are rolling means of ``close`` over 7
     and 30 rows. ``measures`` selects a subset. All six share one window
-    partitioning, so Spark plans one shuffle for them.
+    partitioning, so Spark plans one shuffle for them. ``plan_from`` is passed
+    to ``keyed_window`` for finding hot keys.
     """
     measures = list(measures or MARKET_MEASURES)
     unknown = set(measures) - set(MARKET_MEASURES)
@@ -101,7 +103,7 @@ def with_market_measures(
         ).drop("_daily", "_lag1", "_lag5")
 
     # The 30-row volatility looks 30 prices back (29 returns, each one more).
-    return keyed_window(df, [key], order_by, order_value, 30, compute, target_rows)
+    return keyed_window(df, [key], order_by, order_value, 30, compute, target_rows, plan_from)
 
 
 def with_tick_measures(

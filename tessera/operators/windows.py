@@ -42,6 +42,7 @@ def keyed_window(
     halo: int,
     compute: Callable[[DataFrame, WindowSpec], DataFrame],
     target_rows: int = DEFAULT_SEGMENT_ROWS,
+    plan_from: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``compute(df, window)`` with ``window`` ordered by ``order_by`` per key.
 
@@ -50,14 +51,20 @@ def keyed_window(
     ``order_by`` (the chunk boundaries are cut on it). Rows are returned with
     the columns ``compute`` adds; row count and order-independent content are
     exactly those of one window per key.
+
+    ``plan_from`` is an optional cheaper DataFrame with the same keys and order
+    value (for example the input before a gap fill) from which the hot keys
+    are found. The split only decides how work is distributed: any choice of
+    chunks gives the same result.
     """
     ordering = [F.col(c) for c in order_by]
     has_key = F.lit(True)
     for k in keys:
         has_key = has_key & F.col(k).isNotNull()
 
+    stats_source = plan_from if plan_from is not None else df
     heavy = collect_bounded(
-        df.where(has_key)
+        stats_source.where(has_key)
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("_n"),

@@ -77,8 +77,13 @@ def backward_fill_leading(spark: SparkSession, root: str) -> DataFrame:
 
 # --- indicators -----------------------------------------------------------------
 
-def indicators(prices: DataFrame, measures: list[str] | None = None) -> DataFrame:
-    """Per-line measures keyed by ``seq, index_name, trade_date``."""
+def indicators(prices: DataFrame, measures: list[str] | None = None,
+               plan_from: DataFrame | None = None) -> DataFrame:
+    """Per-line measures keyed by ``seq, index_name, trade_date``.
+
+    ``plan_from`` (e.g. the export before cleaning) is where hot indexes are
+    looked up, so the cleaning is not computed once more just for planning.
+    """
     measures = measures or MARKET_MEASURES
     out = with_market_measures(
         prices.select(ORDER, *KEYS, "close_px"),
@@ -87,6 +92,7 @@ def indicators(prices: DataFrame, measures: list[str] | None = None) -> DataFram
         order_value=F.col(ORDER),
         close="close_px",
         measures=measures,
+        plan_from=plan_from.select(ORDER, "index_name") if plan_from is not None else None,
     )
     return out.select(ORDER, *KEYS, *[F.col(m) for m in measures])
 
@@ -113,12 +119,14 @@ def moving_averages(spark: SparkSession, root: str) -> DataFrame:
 
 def market_indicators_job(spark: SparkSession, root: str) -> DataFrame:
     """The daily job's indicator rows: table-wide fill, then the six measures."""
-    return indicators(clean_prices(load_bars(spark, root)))
+    bars = load_bars(spark, root)
+    return indicators(clean_prices(bars), plan_from=bars)
 
 
 def market_indicators_series_fill_job(spark: SparkSession, root: str) -> DataFrame:
     """As the daily job, but the gap fill stays within each index."""
-    return indicators(clean_prices(load_bars(spark, root), per_series=True))
+    bars = load_bars(spark, root)
+    return indicators(clean_prices(bars, per_series=True), plan_from=bars)
 
 
 def indicator_tables(measured: DataFrame) -> dict[str, DataFrame]:
