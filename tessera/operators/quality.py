@@ -156,3 +156,14 @@ def report_lines(report: DataFrame, pass_message: str) -> DataFrame:
 def _by_position():
     # A report holds one row per check (a handful), so one ordered partition is fine.
     return Window.orderBy("position")
+
+
+def gate(result: DataFrame, report: DataFrame, checks: list[Check]) -> DataFrame:
+    """``result`` when every blocking check of ``report`` passed, else no rows.
+
+    Only the report (one row per check) is collected; the result stays lazy
+    and is filtered on the verdict as a literal, so a blocked result costs
+    no scan at all.
+    """
+    verdict = decide(report, checks, "")
+    return result.where(F.lit(verdict.passed))

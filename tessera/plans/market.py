@@ -26,6 +26,7 @@ from tessera.operators.profile import missing_profile, sign_profile
 from tessera.operators.quality import (
     MARKET_PASS_MESSAGE,
     duplicate_key_check,
+    gate,
     missing_check,
     negative_check,
     report_lines,
@@ -352,3 +353,14 @@ def market_indicators_by_date(spark: SparkSession, root: str) -> DataFrame:
         close="close_px",
     )
     return out.select(ORDER, *KEYS, *MARKET_MEASURES)
+
+
+def market_released_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """The daily job's final output as a DataFrame: the joined indicators when
+    the cleaned prices pass every check, otherwise no rows (same columns)."""
+    bars = load_bars(spark, root)
+    cleaned = clean_prices(bars)
+    t = indicator_tables(indicators(cleaned, plan_from=bars))
+    joined = join_on_keys([t["daily"], t["weekly"], t["volatility"], t["averages"]], KEYS)
+    checks = market_checks(cleaned.columns)
+    return gate(joined, validation_report(cleaned, checks), checks)

@@ -105,3 +105,13 @@ def test_tick_indicators_job_writes_all(spark, data_dir, out_dir):
     assert read_csv(spark, result.outputs["indicators"], order_col=None).count() == \
         ticks.daily_bars(ticks.dedup_ticks(feed)).count()
     assert country is not None
+
+
+def test_gate_releases_only_on_a_pass(spark):
+    from tessera.operators.quality import gate, validation_report
+
+    good = market.clean_prices(_bars(spark))
+    checks = market.market_checks(good.columns)
+    assert gate(good, validation_report(good, checks), checks).count() == 40
+    bad = market.clean_prices(_bars(spark, negative_at=4))
+    assert gate(bad, validation_report(bad, checks), checks).count() == 0
