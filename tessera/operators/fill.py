@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from tessera.session import buckets_for, one_row
 
 DEFAULT_BUCKET_ROWS = 2_000_000
+# Pass as ``bucket`` to run the fill in one bucket without computing statistics.
+ONE_BUCKET = "one bucket"
 # Below this many rows per bucket, extra buckets cost more than they save.
 MIN_BUCKET_ROWS = 5_000
 _B = "_fill_bucket"
@@ -41,7 +43,10 @@ def order_buckets(
     Returns ``None`` when one bucket holds everything (small tables).
     """
     r = one_row(df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))))
-    lo, hi, n = r[0], r[1], r[2]
+    return _buckets_from_stats(df, order_col, r[0], r[1], r[2], target_rows)
+
+
+def _buckets_from_stats(df: DataFrame, order_col: str, lo, hi, n, target_rows: int) -> Column | None:
     if lo is None:
         return None
     # At least one bucket per core once buckets would still hold a few
@@ -60,7 +65,7 @@ def fill_gaps(
     columns: list[str] | None = None,
     partition_by: list[str] | tuple[str, ...] = (),
     direction: str = "forward",
-    bucket: Column | None = None,
+    bucket: Column | str | None = None,
     target_rows: int = DEFAULT_BUCKET_ROWS,
 ) -> DataFrame:
     """Replace each null with the nearest earlier (or later) non-null value.
@@ -72,7 +77,8 @@ def fill_gaps(
     ``direction="backward"``) gaps stay null. ``columns`` defaults to every
     column not in ``order_by`` or ``partition_by``. ``bucket`` is an optional
     expression, non-decreasing in the order, that splits the work; by default
-    it is derived from the first order column.
+    it is derived from the first order column, and ``ONE_BUCKET`` skips
+    splitting (for inputs known to be small).
     """
     if direction not in ("forward", "backward"):
         raise ValueError("direction must be 'forward' or 'backward'")
@@ -83,7 +89,11 @@ def fill_gaps(
     if not columns:
         return df
     forward = direction == "forward"
-    if bucket is None:
+    if isinstance(bucket, str):
+        if bucket != ONE_BUCKET:
+            raise ValueError(f"unknown bucket setting {bucket!r}")
+        bucket = None
+    elif bucket is None:
         bucket = order_buckets(df, order_by[0], target_rows)
 
     ordering = [F.col(c).asc() if forward else F.col(c).desc() for c in order_by]
@@ -130,6 +140,36 @@ def fill_gaps(
     return joined.select(*[value[c].alias(c) if c in value else F.col(c) for c in df.columns])
 
 
+def fill_both_ways(
+    df: DataFrame,
+    order_by: str,
+    columns: list[str] | None = None,
+    target_rows: int = DEFAULT_BUCKET_ROWS,
+) -> DataFrame:
+    """Forward fill table-wide, then backward fill what is left.
+
+    After a forward fill only gaps before a column's first value remain, and
+    the backward fill gives each of them that first value. The first value is
+    the same before and after the forward fill, so it comes from the same
+    single aggregation that sizes the fill buckets (on the unfilled input).
+    """
+    if columns is None:
+        columns = [c for c in df.columns if c != order_by]
+    stats = one_row(df.agg(
+        F.min(order_by).alias("_lo"), F.max(order_by).alias("_hi"), F.count(F.lit(1)).alias("_n"),
+        *[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_by))).alias(f"_first_{i}")
+          for i, c in enumerate(columns)],
+    ))
+    bucket = _buckets_from_stats(df, order_by, stats["_lo"], stats["_hi"], stats["_n"], target_rows)
+    forward = fill_gaps(df, order_by, columns, bucket=bucket if bucket is not None else ONE_BUCKET)
+    firsts = {c: stats[f"_first_{i}"] for i, c in enumerate(columns)}
+    return forward.select(*[
+        F.coalesce(F.col(c), F.lit(firsts[c]).cast(df.schema[c].dataType)).alias(c)
+        if c in firsts and firsts[c] is not None else F.col(c)
+        for c in df.columns
+    ])
+
+
 def fill_leading_from_first(
     df: DataFrame,
     order_by: str,

@@ -5,12 +5,13 @@ one task per group, which does not survive a table of billions of rows. The
 exact quantile here narrows the answer instead:
 
 1. one aggregation per group computes the count ``n`` and a quantile sketch
-   (``percentile_approx`` over a fixed grid of probabilities);
+   (``percentile_approx`` read just below and above ``q``);
 2. the sketch gives a value bracket ``[lo, hi]`` around the wanted ranks; one
    more aggregation counts the values below and inside it exactly, and a
    group whose bracket turns out too narrow falls back to a wider one;
 3. while a bracket still holds too many values the sketch is repeated inside
-   it only, shrinking it by about three orders of magnitude per pass;
+   it only and read on a grid of 1001 probabilities, shrinking the bracket by
+   about three orders of magnitude per pass;
 4. finally the few values inside the bracket are sorted per group and the two
    neighbours of position ``q * (n - 1)`` are interpolated linearly.
 
@@ -59,14 +60,24 @@ def interpolate(v0: Column, v1: Column, frac: Column) -> Column:
     )
 
 
-def _bracket_from_sketch(sketch: list[float], lo_rank: float, hi_rank: float, size: int):
-    """Pick sketch values whose grid ranks safely enclose ``[lo_rank, hi_rank]``."""
+def _first_probs(q: float) -> list[float]:
+    """Probabilities read from the first sketch: just around ``q``."""
+    step = 4.0 / _ACCURACY
+    return [max(0.0, q - step), min(1.0, q + step)]
+
+
+def _bracket_from_sketch(probs: list[float], sketch: list[float], lo_rank: float, hi_rank: float,
+                         size: int):
+    """Pick sketch values whose ranks safely enclose ``[lo_rank, hi_rank]``.
+
+    ``None`` on a side means unbounded there.
+    """
     margin = 2.0 / _ACCURACY + 1.0 / max(size, 1)
     lo = None
     hi = None
     p_lo = lo_rank / max(size - 1, 1) - margin
     p_hi = hi_rank / max(size - 1, 1) + margin
-    for p, v in zip(_GRID, sketch):
+    for p, v in zip(probs, sketch):
         if p <= p_lo:
             lo = v
         if p >= p_hi and hi is None:
@@ -106,10 +117,13 @@ def exact_quantile(
     else:
         keys = by
 
+    # The first pass reads the sketch only near q (cheap); passes inside a
+    # bracket, where each group's relative rank differs, read the full grid.
+    probs = _first_probs(q)
     first = collect_bounded(
         x.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n"),
-            F.percentile_approx(_X, _GRID, _ACCURACY).alias("sketch"),
+            F.percentile_approx(_X, probs, _ACCURACY).alias("sketch"),
         )
     )
     if first is None:
@@ -127,7 +141,7 @@ def exact_quantile(
         st = dict(n=n, k0=k0, k1=k1, frac=frac, lo=None, hi=None, below=0, inside=n,
                   proposal=None)
         if n > max_values_per_group:
-            st["proposal"] = _bracket_from_sketch(r["sketch"], k0, k1, n)
+            st["proposal"] = _bracket_from_sketch(probs, r["sketch"], k0, k1, n)
         state[key] = st
 
     key_schema = ", ".join(f"`{k}` {x.schema[k].dataType.simpleString()}" for k in keys)
@@ -174,10 +188,26 @@ def exact_quantile(
             key = tuple(r[k] for k in keys)
             st = state[key]
             lo, hi = _bracket_from_sketch(
-                r["sketch"], st["k0"] - st["below"], st["k1"] - st["below"], st["inside"]
+                _GRID, r["sketch"], st["k0"] - st["below"], st["k1"] - st["below"], st["inside"]
             )
             st["proposal"] = (lo if lo is not None else st["lo"], hi if hi is not None else st["hi"])
 
+    if all(st["n"] <= max_values_per_group for st in state.values()):
+        # Every group is small enough to sort whole: positions follow from the
+        # array size, so no bracket table has to be joined back.
+        sorted_vals = x.groupBy(*keys).agg(F.sort_array(F.collect_list(_X)).alias("_vals"))
+        n = F.size("_vals")
+        pos = F.lit(q) * (n - 1)
+        k0 = F.floor(pos)
+        frac = pos - k0
+        v0 = F.element_at("_vals", (k0 + 1).cast("int"))
+        v1 = F.element_at("_vals", F.least(k0 + 2, n).cast("int"))
+        out = sorted_vals.select(*keys, n.cast("long").alias("value_count"),
+                                 interpolate(v0, v1, frac).alias("quantile"))
+        if not by:
+            out = out.drop(_GROUP)
+        return out
+
     rows = []
     for k, st in state.items():
         tied = st["lo"] is not None and st["lo"] == st["hi"]

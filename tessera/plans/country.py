@@ -29,7 +29,7 @@ from tessera.operators.cleaning import (
     require_columns,
 )
 from tessera.operators.features import add_ratio, add_share_of_group
-from tessera.operators.fill import fill_gaps, fill_leading_from_first
+from tessera.operators.fill import fill_both_ways
 from tessera.operators.profile import missing_profile, repeated_rows, sign_profile
 from tessera.operators.quality import (
     missing_check,
@@ -94,10 +94,9 @@ def repaired_rows(areas: DataFrame) -> tuple[DataFrame, dict]:
     """
     require_columns(areas, REQUIRED)
     imputed, medians = impute_median(areas, REQUIRED)
-    # The filled table feeds three more passes (first values, the cap, the
-    # regional totals) and the result: compute the fill windows once.
-    filled = materialize(fill_gaps(imputed, ORDER))
-    filled = fill_leading_from_first(filled, ORDER)
+    # The filled table feeds two more passes (the cap, the regional totals)
+    # and the result: compute the fill windows once.
+    filled = materialize(fill_both_ways(imputed, ORDER))
     ratios = with_ratios(filled)
     _, cap = exact_quantile_value(ratios, "gdp_per_capita", 0.99)
     capped = cap_upper(ratios, "gdp_per_capita", cap)

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.fill import fill_gaps, fill_leading_from_first
+from tessera.operators.fill import fill_both_ways, fill_gaps
 from tessera.operators.profile import missing_profile, sign_profile
 from tessera.operators.quality import (
     MARKET_PASS_MESSAGE,
@@ -73,7 +73,7 @@ def forward_fill_by_series(spark: SparkSession, root: str) -> DataFrame:
 
 def backward_fill_leading(spark: SparkSession, root: str) -> DataFrame:
     """Forward fill, then backward fill: only columns without any value keep gaps."""
-    return fill_leading_from_first(clean_prices(load_bars(spark, root)), ORDER)
+    return fill_both_ways(load_bars(spark, root), ORDER)
 
 
 # --- indicators -----------------------------------------------------------------
