@@ -34,19 +34,23 @@ _B = "_fill_bucket"
 
 
 def order_buckets(
-    df: DataFrame, order_col: str, target_rows: int = DEFAULT_BUCKET_ROWS
+    df: DataFrame, order_value: Column | str, target_rows: int = DEFAULT_BUCKET_ROWS
 ) -> Column | None:
-    """Bucket expression over an integral order column, ~``target_rows`` rows each.
+    """Bucket expression over a numeric order value, ~``target_rows`` rows each.
 
-    Bounds come from the column's values (min, max, count), so the same row
-    always lands in the same bucket whichever plan evaluates the expression.
+    Bounds come from the values (min, max, count over the whole table), so the
+    same row always lands in the same bucket whichever plan evaluates the
+    expression, and with per-key fills no key can put more than a bucket's
+    worth of rows into one (key, bucket) task, however hot it is.
     Returns ``None`` when one bucket holds everything (small tables).
     """
-    r = one_row(df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))))
-    return _buckets_from_stats(df, order_col, r[0], r[1], r[2], target_rows)
+    value = F.col(order_value) if isinstance(order_value, str) else order_value
+    r = one_row(df.agg(F.min(value), F.max(value), F.count(F.lit(1))))
+    return _buckets_from_stats(df, value, r[0], r[1], r[2], target_rows)
 
 
-def _buckets_from_stats(df: DataFrame, order_col: str, lo, hi, n, target_rows: int) -> Column | None:
+def _buckets_from_stats(df: DataFrame, value: Column | str, lo, hi, n, target_rows: int) -> Column | None:
+    value = F.col(value) if isinstance(value, str) else value
     if lo is None:
         return None
     # At least one bucket per core once buckets would still hold a few
@@ -56,7 +60,7 @@ def _buckets_from_stats(df: DataFrame, order_col: str, lo, hi, n, target_rows: i
     if nb <= 1:
         return None
     width = max(1, math.ceil((hi - lo + 1) / nb))
-    return F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
+    return F.floor((value - F.lit(lo)) / F.lit(width)).cast("long")
 
 
 def fill_gaps(
@@ -67,6 +71,7 @@ def fill_gaps(
     direction: str = "forward",
     bucket: Column | str | None = None,
     target_rows: int = DEFAULT_BUCKET_ROWS,
+    order_value: Column | None = None,
 ) -> DataFrame:
     """Replace each null with the nearest earlier (or later) non-null value.
 
@@ -77,8 +82,9 @@ def fill_gaps(
     ``direction="backward"``) gaps stay null. ``columns`` defaults to every
     column not in ``order_by`` or ``partition_by``. ``bucket`` is an optional
     expression, non-decreasing in the order, that splits the work; by default
-    it is derived from the first order column, and ``ONE_BUCKET`` skips
-    splitting (for inputs known to be small).
+    it is derived from ``order_value`` (a numeric expression non-decreasing in
+    the order; the first order column if not given), and ``ONE_BUCKET``
+    skips splitting (for inputs known to be small).
     """
     if direction not in ("forward", "backward"):
         raise ValueError("direction must be 'forward' or 'backward'")
@@ -94,7 +100,8 @@ def fill_gaps(
             raise ValueError(f"unknown bucket setting {bucket!r}")
         bucket = None
     elif bucket is None:
-        bucket = order_buckets(df, order_by[0], target_rows)
+        value = order_value if order_value is not None else F.col(order_by[0])
+        bucket = order_buckets(df, value, target_rows)
 
     ordering = [F.col(c).asc() if forward else F.col(c).desc() for c in order_by]
     filled = {c: f"_fill_{i}" for i, c in enumerate(columns)}

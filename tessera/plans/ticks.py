@@ -180,12 +180,13 @@ def tick_moving_average(spark: SparkSession, root: str) -> DataFrame:
 def tick_forward_fill_price(spark: SparkSession, root: str) -> DataFrame:
     """Missing prices filled from the symbol's previous priced tick.
 
-    The fill runs per (symbol, UTC day) and carries each day's last price into
-    the next, so a hot symbol is spread over its days.
+    The fill runs per (symbol, time bucket) and carries each bucket's last
+    price into the next. Buckets are cut from the whole feed's time range, so
+    a hot symbol is spread over as many tasks as its share of the feed needs.
     """
     ticks = dedup_ticks(load_ticks(spark, root).select("tick_id", "symbol", "event_time", "price"))
-    day = F.floor(F.unix_micros("event_time") / MICROS_PER_DAY).cast("long")
-    return fill_gaps(ticks, TRADE_ORDER, ["price"], partition_by=["symbol"], bucket=day)
+    return fill_gaps(ticks, TRADE_ORDER, ["price"], partition_by=["symbol"],
+                     order_value=F.unix_micros("event_time"))
 
 
 def bar_checks() -> list:
