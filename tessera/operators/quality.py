@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 REPORT_COLUMNS = ["position", "check", "violations", "passed", "message"]
 
+# Report texts, word for word as the written reports carry them (readers of the
+# report files match on these lines).
 MISSING_MESSAGE = "Error: Missing values detected."
 NEGATIVE_MESSAGE = "Error: Negative values found in {col} column."
 DUPLICATE_DATE_MESSAGE = "Error: Duplicate dates detected in Index Name and Date combination."
