@@ -28,8 +28,9 @@ from tessera.session import buckets_for, one_row
 DEFAULT_BUCKET_ROWS = 2_000_000
 # Pass as ``bucket`` to run the fill in one bucket without computing statistics.
 ONE_BUCKET = "one bucket"
-# Below this many rows per bucket, extra buckets cost more than they save.
-MIN_BUCKET_ROWS = 5_000
+# Below this many rows per bucket, extra buckets cost more than they save
+# (the carry step adds a few small jobs).
+MIN_BUCKET_ROWS = 100_000
 _B = "_fill_bucket"
 
 
@@ -53,8 +54,8 @@ def _buckets_from_stats(df: DataFrame, value: Column | str, lo, hi, n, target_ro
     value = F.col(value) if isinstance(value, str) else value
     if lo is None:
         return None
-    # At least one bucket per core once buckets would still hold a few
-    # thousand rows, so even mid-sized tables fill in parallel.
+    # At least one bucket per core once each would still hold MIN_BUCKET_ROWS,
+    # so mid-sized tables fill in parallel too.
     cores = df.sparkSession.sparkContext.defaultParallelism
     nb = max(buckets_for(n, target_rows), min(cores, n // MIN_BUCKET_ROWS))
     if nb <= 1:
