@@ -33,7 +33,7 @@ from tessera.operators.quality import (
     validation_report,
 )
 from tessera.operators.timeseries import MARKET_MEASURES, with_market_measures
-from tessera.session import read_table, shared_work_dir
+from tessera.session import materialize, read_table, shared_work_dir
 from tessera.sources.csv import read_csv, read_lines, write_csv, write_lines
 
 KEYS = ["index_name", "trade_date"]
@@ -130,34 +130,59 @@ def market_indicators_series_fill_job(spark: SparkSession, root: str) -> DataFra
     return indicators(clean_prices(bars, per_series=True), plan_from=bars)
 
 
-def indicator_tables(measured: DataFrame) -> dict[str, DataFrame]:
+def indicator_tables(measured: DataFrame, extra: list[str] | None = None) -> dict[str, DataFrame]:
     """The four stored indicator tables of the daily job, keyed by index and date."""
+    extra = extra or []
     return {
-        "daily": measured.select(*KEYS, "daily_return"),
-        "weekly": measured.select(*KEYS, "weekly_return"),
-        "volatility": measured.select(*KEYS, "7_day_volatility", "30_day_volatility"),
-        "averages": measured.select(*KEYS, "7_day_moving_avg", "30_day_moving_avg"),
+        "daily": measured.select(*KEYS, "daily_return", *extra),
+        "weekly": measured.select(*KEYS, "weekly_return", *extra),
+        "volatility": measured.select(*KEYS, "7_day_volatility", "30_day_volatility", *extra),
+        "averages": measured.select(*KEYS, "7_day_moving_avg", "30_day_moving_avg", *extra),
     }
 
 
+def with_join_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Add plain equality columns that match like null-safe keys.
+
+    Each key becomes a (value or empty text, is-null flag) pair, so equal pairs
+    mean "equal values, or both null". Partitioning a table by these columns
+    once lets every later join on them reuse that partitioning.
+    """
+    cols = {}
+    for k in keys:
+        cols[f"_jv_{k}"] = F.coalesce(F.col(k).cast("string"), F.lit(""))
+        cols[f"_jn_{k}"] = F.col(k).isNull()
+    return df.withColumns(cols)
+
+
+def _join_cols(keys: list[str]) -> list[str]:
+    return [c for k in keys for c in (f"_jv_{k}", f"_jn_{k}")]
+
+
 def join_on_keys(tables: list[DataFrame], keys: list[str]) -> DataFrame:
     """Left-join tables in order on ``keys``, where a null key matches a null key.
 
-    The join is an equi-join on null-safe keys, so Spark plans it as a hash or
-    sort-merge join (no nested loop).
+    Tables prepared with ``with_join_keys`` (and partitioned by those columns)
+    join without further shuffles; others get the columns added here.
     """
-    out = tables[0]
-    for t in tables[1:]:
-        renamed = t.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                           *[c for c in t.columns if c not in keys])
-        cond = [out[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-        out = out.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
-    return out
+    jc = _join_cols(keys)
+    prepared = [t if set(jc) <= set(t.columns) else with_join_keys(t, keys) for t in tables]
+    out = prepared[0]
+    for t in prepared[1:]:
+        out = out.join(t.drop(*keys), jc, "left")
+    return out.drop(*jc)
 
 
 def join_indicators(spark: SparkSession, root: str) -> DataFrame:
-    """Left-join the daily job's four indicator tables on index and date."""
-    t = indicator_tables(market_indicators_job(spark, root))
+    """Left-join the daily job's four indicator tables on index and date.
+
+    The four tables come from the same indicator rows, which are materialized
+    once, so the cleaning and the windows are not recomputed for every side
+    of the three joins; each join then shuffles only the narrow key and
+    measure columns of its sides.
+    """
+    measured = materialize(with_join_keys(market_indicators_job(spark, root), KEYS))
+    t = indicator_tables(measured, extra=_join_cols(KEYS))
     return join_on_keys([t["daily"], t["weekly"], t["volatility"], t["averages"]], KEYS)
 
 
