@@ -33,3 +33,21 @@ def test_three_batches_equal_full_run(spark, data_dir, out_dir):
             assert values_equal(got[seq][c], row[c]), (seq, c, got[seq][c], row[c])
     history_rows = history.read("history").count()
     assert history_rows == bars.count()
+
+
+def test_uncommitted_attempt_is_ignored_and_redone(spark, data_dir, out_dir):
+    bars = market.load_bars(spark, os.path.join(data_dir, "sf0.001"))
+    median = bars.agg(F.percentile_approx("seq", 0.5)).collect()[0][0]
+    first, second = bars.where(F.col("seq") < median), bars.where(F.col("seq") >= median)
+    state = os.path.join(out_dir, "state")
+    history = MarketHistory(spark, state)
+    history.append(first)
+    # A crashed run of the second batch: output written, no commit record.
+    stray = os.path.join(state, "indicators", "batch=1", "attempt=crashed")
+    market.indicators(market.clean_prices(second)).write.parquet(stray)
+    assert history.indicators().count() == first.count()
+    assert history.append(second) is not None
+    got = {r.seq: r for r in history.indicators().collect()}
+    full = {r.seq: r for r in market.indicators(market.clean_prices(bars)).collect()}
+    assert got.keys() == full.keys()
+    assert all(values_equal(got[s]["30_day_moving_avg"], full[s]["30_day_moving_avg"]) for s in full)

@@ -115,3 +115,13 @@ def test_gate_releases_only_on_a_pass(spark):
     assert gate(good, validation_report(good, checks), checks).count() == 40
     bad = market.clean_prices(_bars(spark, negative_at=4))
     assert gate(bad, validation_report(bad, checks), checks).count() == 0
+
+
+def test_series_fill_job_keeps_series_apart(spark, out_dir):
+    rows = [(1, "A", "d1", 1.0, 1.0, 1.0, 10.0), (2, "B", "d1", 1.0, 1.0, 1.0, 20.0),
+            (3, "A", "d2", 1.0, 1.0, 1.0, None), (4, "B", "d2", 1.0, 1.0, 1.0, 22.0)]
+    result = jobs.run_market_job(spark, spark.createDataFrame(rows, BARS), out_dir, per_series_fill=True)
+    cleaned = {r.seq: r.close_px for r in read_csv(
+        spark, result.outputs["cleaned_prices"], {"seq": "bigint", "close_px": "double"}, order_col=None).collect()}
+    assert cleaned[3] == 10.0
+    assert result.passed
