@@ -5,7 +5,9 @@ one task per group, which does not survive a table of billions of rows. The
 exact quantile here narrows the answer instead:
 
 1. one aggregation per group computes the count ``n`` and a quantile sketch
-   (``percentile_approx`` read just below and above ``q``);
+   (``percentile_approx`` read just below and above ``q``); groups with few
+   enough values are simply sorted per group, entirely in Spark, and only the
+   large groups take the steps below;
 2. the sketch gives a value bracket ``[lo, hi]`` around the wanted ranks; one
    more aggregation counts the values below and inside it exactly, and a
    group whose bracket turns out too narrow falls back to a wider one;
@@ -15,8 +17,8 @@ exact quantile here narrows the answer instead:
 4. finally the few values inside the bracket are sorted per group and the two
    neighbours of position ``q * (n - 1)`` are interpolated linearly.
 
-Only per-group counts and bracket bounds reach the driver; no group is ever
-collected whole. Ranks are checked exactly, so the sketch's error bound is
+Only the large groups' counts and bracket bounds reach the driver; no group
+is ever collected whole. Ranks are checked exactly, so the sketch's error bound is
 never trusted for the result.
 """
 
@@ -106,7 +108,6 @@ def exact_quantile(
     if not 0.0 <= q <= 1.0:
         raise ValueError("q must lie in [0, 1]")
     by = list(by)
-    spark = df.sparkSession
     value = F.col(value) if isinstance(value, str) else value
     x = df.select(*by, value.cast("double").alias(_X)).where(
         F.col(_X).isNotNull() & ~F.isnan(_X)
@@ -117,19 +118,29 @@ def exact_quantile(
     else:
         keys = by
 
-    # The first pass reads the sketch only near q (cheap); passes inside a
+    # Groups small enough to sort whole are finished in Spark alone: their
+    # values are sorted per group and the positions follow from the array
+    # size. Only large groups (at most SMALL_SIDE_ROWS of them) come to the
+    # driver, as counts and sketch values, to be narrowed by brackets. The
+    # first pass reads the sketch only near q (cheap); passes inside a
     # bracket, where each group's relative rank differs, read the full grid.
     probs = _first_probs(q)
-    first = collect_bounded(
-        x.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx(_X, probs, _ACCURACY).alias("sketch"),
-        )
+    stats = x.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(_X, probs, _ACCURACY).alias("sketch"),
     )
+    first = collect_bounded(stats.where(F.col("n") > max_values_per_group))
     if first is None:
         raise ValueError(
-            f"more than {SMALL_SIDE_ROWS} groups; group sizes are small enough for percentile()"
+            f"more than {SMALL_SIDE_ROWS} groups hold over {max_values_per_group} values each"
         )
+    if not first:
+        return _sorted_small_groups(x, keys, q, by)
+    spark = df.sparkSession
+    key_schema = ", ".join(f"`{k}` {x.schema[k].dataType.simpleString()}" for k in keys)
+    large_keys = spark.createDataFrame([[r[k] for k in keys] for r in first], key_schema)
+    small = _sorted_small_groups(x.join(F.broadcast(large_keys), keys, "left_anti"), keys, q, by)
+    x = x.join(F.broadcast(large_keys), keys)
 
     # Per-group state. "lo/hi/below/inside" is a bracket whose counts were
     # verified exactly; "proposal" is a narrower bracket read from a sketch.
@@ -138,13 +149,8 @@ def exact_quantile(
         key = tuple(r[k] for k in keys)
         n = r["n"]
         k0, k1, frac = _positions(n, q)
-        st = dict(n=n, k0=k0, k1=k1, frac=frac, lo=None, hi=None, below=0, inside=n,
-                  proposal=None)
-        if n > max_values_per_group:
-            st["proposal"] = _bracket_from_sketch(probs, r["sketch"], k0, k1, n)
-        state[key] = st
-
-    key_schema = ", ".join(f"`{k}` {x.schema[k].dataType.simpleString()}" for k in keys)
+        state[key] = dict(n=n, k0=k0, k1=k1, frac=frac, lo=None, hi=None, below=0, inside=n,
+                          proposal=_bracket_from_sketch(probs, r["sketch"], k0, k1, n))
 
     def bracket_frame(groups, bounds):
         rows = [list(k) + list(bounds(state[k])) for k in groups]
@@ -192,22 +198,6 @@ def exact_quantile(
             )
             st["proposal"] = (lo if lo is not None else st["lo"], hi if hi is not None else st["hi"])
 
-    if all(st["n"] <= max_values_per_group for st in state.values()):
-        # Every group is small enough to sort whole: positions follow from the
-        # array size, so no bracket table has to be joined back.
-        sorted_vals = x.groupBy(*keys).agg(F.sort_array(F.collect_list(_X)).alias("_vals"))
-        n = F.size("_vals")
-        pos = F.lit(q) * (n - 1)
-        k0 = F.floor(pos)
-        frac = pos - k0
-        v0 = F.element_at("_vals", (k0 + 1).cast("int"))
-        v1 = F.element_at("_vals", F.least(k0 + 2, n).cast("int"))
-        out = sorted_vals.select(*keys, n.cast("long").alias("value_count"),
-                                 interpolate(v0, v1, frac).alias("quantile"))
-        if not by:
-            out = out.drop(_GROUP)
-        return out
-
     rows = []
     for k, st in state.items():
         tied = st["lo"] is not None and st["lo"] == st["hi"]
@@ -240,7 +230,21 @@ def exact_quantile(
     )
     if not by:
         out = out.drop(_GROUP)
-    return out
+    return small.unionByName(out)
+
+
+def _sorted_small_groups(x: DataFrame, keys: list[str], q: float, by: list[str]) -> DataFrame:
+    """Exact quantile of groups small enough to sort whole, all in Spark."""
+    sorted_vals = x.groupBy(*keys).agg(F.sort_array(F.collect_list(_X)).alias("_vals"))
+    n = F.size("_vals")
+    pos = F.lit(q) * (n - 1)
+    k0 = F.floor(pos)
+    frac = pos - k0
+    v0 = F.element_at("_vals", (k0 + 1).cast("int"))
+    v1 = F.element_at("_vals", F.least(k0 + 2, n).cast("int"))
+    out = sorted_vals.select(*keys, n.cast("long").alias("value_count"),
+                             interpolate(v0, v1, frac).alias("quantile"))
+    return out if by else out.drop(_GROUP)
 
 
 def exact_quantile_value(df: DataFrame, value: Column | str, q: float) -> tuple[int, float | None]:

@@ -7,7 +7,8 @@ a hot key can be cut into ordered chunks as long as each chunk also sees the
 ``halo`` rows just before it:
 
 1. one aggregation finds the keys with more than ``target_rows`` rows and their
-   order range (a small table, broadcast under a size check);
+   order range; the heaviest ``MAX_SPLIT_KEYS`` of them are split (a bounded
+   table, broadcast), any lighter ones beyond that stay whole;
 2. rows of those keys get a chunk number from their order value; all other
    rows stay in chunk 0;
 3. the last ``halo`` rows of each chunk ("tails") are ranked per key, and each
@@ -27,9 +28,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tessera.session import collect_bounded
 
 DEFAULT_SEGMENT_ROWS = 5_000_000
+# At most this many hot keys are split; the split plan is broadcast.
+MAX_SPLIT_KEYS = 50_000
 _C = "_seg_chunk"
 _H = "_seg_halo"
 
@@ -63,7 +65,9 @@ def keyed_window(
         has_key = has_key & F.col(k).isNotNull()
 
     stats_source = plan_from if plan_from is not None else df
-    heavy = collect_bounded(
+    # The heaviest keys first; the cut only decides which keys are split, every
+    # row is still processed.
+    heavy = (
         stats_source.where(has_key)
         .groupBy(*keys)
         .agg(
@@ -71,11 +75,11 @@ def keyed_window(
             F.min(order_value).alias("_lo"),
             F.max(order_value).alias("_hi"),
         )
-        .where(F.col("_n") > target_rows),
-        limit=50_000,
+        .where(F.col("_n") > target_rows)
+        .orderBy(F.col("_n").desc())
+        .limit(MAX_SPLIT_KEYS)
+        .collect()
     )
-    if heavy is None:
-        raise ValueError("too many keys above the chunk size; raise target_rows")
     if not heavy:
         return compute(df, Window.partitionBy(*keys).orderBy(*ordering))
 

@@ -129,3 +129,19 @@ def test_market_indicators_plan_is_native_with_one_shuffle(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_exact_quantile_mixes_small_and_large_groups(spark):
+    rng = np.random.default_rng(5)
+    big = rng.normal(0, 1, 4000)
+    rows = [("big", float(v)) for v in big]
+    smalls = {f"s{i}": rng.normal(i, 1, rng.integers(1, 40)) for i in range(60)}
+    rows += [(g, float(v)) for g, vals in smalls.items() for v in vals]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: (r.value_count, r.quantile) for r in
+           exact_quantile(df, "x", 0.9, by=["g"], max_values_per_group=500).collect()}
+    expected = {"big": big, **smalls}
+    assert got.keys() == expected.keys()
+    for g, vals in expected.items():
+        assert got[g][0] == len(vals)
+        assert got[g][1] == pytest.approx(np.quantile(vals, 0.9), rel=1e-12)
