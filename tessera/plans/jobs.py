@@ -154,3 +154,20 @@ def run_tick_indicators_job(spark: SparkSession, feed: DataFrame, out_dir: str,
         return JobResult(verdict.passed, verdict.lines, outputs)
 
     return with_retry(run, retries)
+
+
+def run_market_job_from_csv(spark: SparkSession, csv_path: str, out_dir: str,
+                            per_series_fill: bool = False) -> JobResult:
+    """The daily market job straight from the CSV export (file order kept)."""
+    bars = market.read_price_csv(spark, csv_path).withColumnRenamed("line_order", "seq")
+    return run_market_job(spark, bars, out_dir, per_series_fill)
+
+
+def run_country_job_from_csv(spark: SparkSession, csv_path: str, out_dir: str,
+                             repair: bool = True) -> JobResult:
+    """A country job straight from the statistics CSV file (file order kept).
+
+    Fails before any work unless the three required measures are in the header.
+    """
+    areas = country.read_area_csv(spark, csv_path).withColumnRenamed("line_order", "seq")
+    return run_country_job(spark, areas, out_dir, repair)

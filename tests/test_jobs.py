@@ -125,3 +125,30 @@ def test_series_fill_job_keeps_series_apart(spark, out_dir):
         spark, result.outputs["cleaned_prices"], {"seq": "bigint", "close_px": "double"}, order_col=None).collect()}
     assert cleaned[3] == 10.0
     assert result.passed
+
+
+def test_jobs_from_csv_files(spark, out_dir):
+    src = os.path.join(out_dir, "export")
+    os.makedirs(src)
+    # Made-up export lines for the test, with the columns the market job reads.
+    with open(os.path.join(src, "part-0.csv"), "w") as f:
+        f.write("index_name,trade_date,open_px,high_px,low_px,close_px\n")
+        for i in range(1, 36):
+            f.write(f"S,2024-01-{i:02d},{i},{i},{i},{i if i != 9 else 'NA'}\n" if i <= 31
+                    else f"S,2024-02-{i - 31:02d},{i},{i},{i},{i}\n")
+    result = jobs.run_market_job_from_csv(spark, src, os.path.join(out_dir, "market"))
+    assert result.passed
+    cleaned = {r.seq: r.close_px for r in read_csv(spark, result.outputs["cleaned_prices"],
+                                                   {"seq": "bigint", "close_px": "double"}, order_col=None).collect()}
+    assert cleaned[8] == 8.0  # line 9 had NA and took line 8's close
+
+    areas = os.path.join(out_dir, "areas")
+    os.makedirs(areas)
+    with open(os.path.join(areas, "a.csv"), "w") as f:
+        f.write("country,region,population,gdp,surface_area\n"
+                "A,,10,100,5\nB,East,20,400,4\nC,East,,600,10\nD,West,40,,8\nE,West,50,5000,25\n")
+    repaired = jobs.run_country_job_from_csv(spark, areas, os.path.join(out_dir, "country"))
+    assert repaired.passed
+    summary = read_csv(spark, repaired.outputs["summary"], {"total_countries": "bigint", "total_gdp": "double"},
+                       order_col=None).collect()[0]
+    assert summary.total_countries == 5 and summary.total_gdp == 6600.0

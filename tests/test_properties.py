@@ -145,3 +145,18 @@ def test_exact_quantile_mixes_small_and_large_groups(spark):
     for g, vals in expected.items():
         assert got[g][0] == len(vals)
         assert got[g][1] == pytest.approx(np.quantile(vals, 0.9), rel=1e-12)
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, data_dir):
+    import os
+
+    from tessera.plans import market
+
+    bars = market.load_bars(spark, os.path.join(data_dir, "sf0.01"))
+    base = sorted(market.indicators(market.clean_prices(bars)).collect())
+    shuffled = bars.repartition(7, F.rand(seed=3))
+    again = sorted(market.indicators(market.clean_prices(shuffled)).collect())
+    assert len(base) == len(again)
+    for a, b in zip(base, again):
+        for x, y in zip(a, b):
+            assert (x is None and y is None) or x == y or abs(x - y) <= 1e-9 * max(1.0, abs(y))
