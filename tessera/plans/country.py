@@ -58,6 +58,7 @@ SUMMARY_COLUMNS = [
 
 
 def load_areas(spark: SparkSession, root: str) -> DataFrame:
+    """The raw statistics table."""
     return read_table(spark, root, "area_stats")
 
 
@@ -266,11 +267,13 @@ def country_strict_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_strict_validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Checks of the strict job's rows: missing cells, negative measures, GDP per capita above its p99 (blocking)."""
     rows = strict_rows(load_areas(spark, root))
     return validation_report(rows, strict_checks(rows))
 
 
 def country_summary_strict(spark: SparkSession, root: str) -> DataFrame:
+    """One-row summary of the strict job's rows, whatever the verdict."""
     return summary(strict_rows(load_areas(spark, root)))
 
 
@@ -280,19 +283,23 @@ def country_repair_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_repair_validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Checks of the repairing job's rows: missing cells and negative measures."""
     rows = repaired_rows(load_areas(spark, root))[0]
     return validation_report(rows, repair_checks(rows))
 
 
 def country_summary_repair(spark: SparkSession, root: str) -> DataFrame:
+    """One-row summary of the repairing job's rows, whatever the verdict."""
     return summary(repaired_rows(load_areas(spark, root))[0])
 
 
 def country_summary_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Summary metrics of the repairing job's rows per region as stored."""
     return summary(repaired_rows(load_areas(spark, root))[0], ["region"])
 
 
 def country_summary_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Summary metrics of the repairing job's rows per reference year."""
     return summary(repaired_rows(load_areas(spark, root))[0], ["year"])
 
 

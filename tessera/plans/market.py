@@ -44,6 +44,7 @@ PRICE_LABELS = {"open_px": "Open", "high_px": "High", "low_px": "Low", "close_px
 
 
 def load_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The raw price export table."""
     return read_table(spark, root, "index_bars")
 
 

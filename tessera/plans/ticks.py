@@ -32,6 +32,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def load_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """The raw trade feed table."""
     return read_table(spark, root, "price_ticks")
 
 
@@ -83,6 +84,7 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
 
 
 def tick_daily_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Daily open, high, low, close, volume and trade count per symbol, resends counted once."""
     return daily_bars(dedup_ticks(load_ticks(spark, root).select(
         "tick_id", "symbol", "event_time", "price", "size")))
 
