@@ -160,3 +160,27 @@ def test_results_do_not_depend_on_input_partitioning(spark, data_dir):
     for a, b in zip(base, again):
         for x, y in zip(a, b):
             assert (x is None and y is None) or x == y or abs(x - y) <= 1e-9 * max(1.0, abs(y))
+
+
+def test_split_plan_from_another_frame_changes_nothing(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(2500):
+        key = rng.choice(["H1", "H1", "H2", "c", None])
+        rows.append((i, key, float(rng.randint(1, 50))))
+    df = spark.createDataFrame(rows, "seq long, k string, v double")
+    from tessera.operators.windows import keyed_window
+
+    def compute(d, w):
+        return d.withColumns({"prev": F.lag("v", 3).over(w), "m": F.avg("v").over(w.rowsBetween(-4, 0))})
+
+    plain = sorted(keyed_window(df, ["k"], ["seq"], F.col("seq"), 4, compute).collect(), key=lambda r: r.seq)
+    # Hot keys looked up on another frame with the same keys, and a chunk size
+    # that splits both hot keys: the result must not change.
+    other = df.select("seq", "k")
+    split = sorted(keyed_window(df, ["k"], ["seq"], F.col("seq"), 4, compute,
+                                target_rows=150, plan_from=other).collect(), key=lambda r: r.seq)
+    assert len(plain) == len(split) == 2500
+    for a, b in zip(plain, split):
+        assert a.seq == b.seq and a.prev == b.prev
+        assert (a.m is None and b.m is None) or abs(a.m - b.m) < 1e-9
