@@ -42,6 +42,12 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
 
 
+def arrived_after_close(grace_hours: int = 24) -> Column:
+    """True when a trade arrived more than ``grace_hours`` after its UTC day ended."""
+    day_end = (F.floor(F.unix_micros("event_time") / MICROS_PER_DAY) + 1) * MICROS_PER_DAY
+    return F.unix_micros("ingest_time") > day_end + F.lit(int(grace_hours) * 3_600_000_000)
+
+
 def dedup_ticks(ticks: DataFrame) -> DataFrame:
     """One row per ``tick_id``.
 
@@ -241,3 +247,9 @@ def tick_bars_validation_report(spark: SparkSession, root: str) -> DataFrame:
     """Checks of the daily bars built from the feed: missing cells, negative
     prices, repeated symbol-day keys (the report the tick indicator job writes)."""
     return validation_report(tick_daily_bars(spark, root), bar_checks())
+
+
+def trades_after_close(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct trades that arrived more than a day after their UTC day ended,
+    the ones a streaming daily-bar job would have to quarantine."""
+    return dedup_ticks(load_ticks(spark, root)).where(arrived_after_close()).select(*TICK_COLUMNS)
