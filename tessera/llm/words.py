@@ -63,15 +63,17 @@ class Words:
         """For each word, how many words its text has from there on."""
         return np.repeat(self.first[1:], self.counts()) - np.arange(len(self.hashes))
 
-    def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """(start, hash) of every run of n consecutive words inside one text."""
-        start = np.flatnonzero(self.left() >= n)
-        if not len(start):
-            return start, np.zeros(0, dtype=np.uint64)
+    def runs(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """A hash of each word sequence start .. stop - 1."""
         total = len(self.hashes)
         sums = np.zeros(total + 1, dtype=np.uint64)
         np.cumsum(self.hashes * powers(BASE, total), out=sums[1:])
-        return start, mix((sums[start + n] - sums[start]) * powers(BASE_INVERSE, total)[start])
+        return mix((sums[stop] - sums[start]) * powers(BASE_INVERSE, total + 1)[start])
+
+    def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """(start, hash) of every run of n consecutive words inside one text."""
+        start = np.flatnonzero(self.left() >= n)
+        return start, self.runs(start, start + n)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,18 +87,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def hash_words(texts: pa.Array, lower: bool = False, breaks: np.ndarray | None = None) -> Words:
-    """Hash the words of each text; ``lower`` first lower-cases A to Z.
-
-    ``breaks``, if given, are byte offsets that cut the batch's bytes into the
-    units to report on instead of whole texts (for example lines).
-    """
-    raw, offsets = text_bytes(texts)
-    return hash_bytes(raw, offsets if breaks is None else breaks, lower)
+def hash_words(texts: pa.Array, lower: bool = False) -> Words:
+    """Hash the words of each text; ``lower`` first lower-cases A to Z."""
+    return hash_bytes(*text_bytes(texts), lower)
 
 
 def hash_bytes(raw: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """``hash_words`` on bytes already at hand."""
+    """Hash the words of the units that ``offsets`` cuts the bytes into, such as texts or lines."""
     solid = ~_SPACE[raw]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
