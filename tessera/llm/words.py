@@ -70,6 +70,19 @@ class Words:
         np.cumsum(self.hashes * powers(BASE, total), out=sums[1:])
         return mix((sums[stop] - sums[start]) * powers(BASE_INVERSE, total + 1)[start])
 
+    def without_each(self, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(sequence, place, hash) of each sequence start .. stop - 1 with the word at one place left out."""
+        size = stop - start
+        sequence = np.repeat(np.arange(len(start)), size)
+        out = ragged(start, size)
+        total = len(self.hashes)
+        sums = np.zeros(total + 1, dtype=np.uint64)
+        np.cumsum(self.hashes * powers(BASE, total), out=sums[1:])
+        back = powers(BASE_INVERSE, total + 2)
+        first, last = start[sequence], stop[sequence]
+        rest = (sums[out] - sums[first]) * back[first] + (sums[last] - sums[out + 1]) * back[first + 1]
+        return sequence, out - first, mix(rest)
+
     def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """(start, hash) of every run of n consecutive words inside one text."""
         start = np.flatnonzero(self.left() >= n)
@@ -87,6 +100,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
+def line_offsets(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(offsets of all lines, text of each line, its number in the text) of texts given as bytes."""
+    breaks = np.flatnonzero(raw == 0x0A)
+    lines = np.diff(np.searchsorted(breaks, offsets)) + 1
+    starts = np.sort(np.concatenate([offsets[:-1], breaks + 1]))
+    text = np.repeat(np.arange(len(lines)), lines)
+    return np.append(starts, len(raw)), text, ragged(np.zeros(len(lines), dtype=np.int64), lines)
+
+
 def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     """Hash the words of each text; ``lower`` first lower-cases A to Z."""
     return hash_bytes(*text_bytes(texts), lower)
