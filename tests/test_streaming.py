@@ -102,6 +102,28 @@ def test_feed_streams_survive_a_restart(spark, out_dir):
     assert counts == report and counts["duplicate_key"] == 20
 
 
+def test_no_tick_is_lost_however_late(spark, out_dir):
+    # Invented trades: one that arrives ten days behind the others, one dated far ahead, and late copies.
+    def tick(i, day, event_day=None):
+        arrived = dt.datetime(2024, 3, day, 15)
+        event = dt.datetime(2031, 1, 1) if event_day == "ahead" else arrived
+        return (i, "KVR", event, 10.0 + i, 100.0, "ALPX", None, arrived)
+
+    first = [tick(1, 20), tick(2, 21, "ahead"), tick(3, 21)]
+    second = [tick(4, 11), tick(5, 20), tick(1, 20), tick(3, 21), tick(6, 22), tick(6, 22)]
+    schema = spark.createDataFrame([], FEED_SCHEMA).schema
+    p = {k: os.path.join(out_dir, k) for k in ("input", "dedup", "bars", "ckpt")}
+    for rows in (first, second):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(p["input"])
+        _wait([feed.start_dedup(feed.feed_stream(spark, p["input"], schema), p["dedup"], p["ckpt"] + "/dedup")])
+        _wait([feed.start_daily_bars(feed.feed_stream(spark, p["dedup"], schema), p["bars"], p["ckpt"] + "/bars")])
+    assert sorted(r.tick_id for r in spark.read.parquet(p["dedup"]).collect()) == [1, 2, 3, 4, 5, 6]
+    bars = feed.read_daily_bars(spark, p["bars"]).collect()
+    assert sum(r.trade_count for r in bars) == 6
+    day = next(r for r in bars if r.trade_date == dt.date(2024, 3, 20) or str(r.trade_date) == "2024-03-20")
+    assert (day.open_px, day.close_px, day.volume) == (11.0, 15.0, 200.0)
+
+
 def test_bar_returns_stream_equals_batch(spark, data_dir, out_dir):
     bars = market.load_bars(spark, os.path.join(data_dir, "sf0.001"))
     staging = os.path.join(out_dir, "staging")
