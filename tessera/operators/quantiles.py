@@ -14,8 +14,10 @@ exact quantile here narrows the answer instead:
 3. while a bracket still holds too many values the sketch is repeated inside
    it only and read on a grid of 1001 probabilities, shrinking the bracket by
    about three orders of magnitude per pass;
-4. finally the few values inside the bracket are sorted per group and the two
-   neighbours of position ``q * (n - 1)`` are interpolated linearly.
+4. finally equal values inside the bracket are counted together, a running sum
+   over the distinct values finds the two neighbours of position ``q * (n - 1)``,
+   and these are interpolated linearly. Heavily tied columns, whose brackets
+   cannot narrow, thus come down to a few counted values.
 
 Only the large groups' counts and bracket bounds reach the driver; no group
 is ever collected whole. Ranks are checked exactly, so the sketch's error bound is
@@ -26,7 +28,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import SMALL_SIDE_ROWS, collect_bounded
@@ -91,6 +93,15 @@ def _in_bracket(x: Column, lo: Column, hi: Column) -> Column:
     return (lo.isNull() | (x >= lo)) & (hi.isNull() | (x <= hi))
 
 
+def _match(x: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with null equal to null; the keys of ``x`` stay."""
+    named = other.withColumnsRenamed({k: f"_other_{i}" for i, k in enumerate(keys)})
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_other_{i}"))
+    return x.join(F.broadcast(named), same, how).drop(*(f"_other_{i}" for i in range(len(keys))))
+
+
 def exact_quantile(
     df: DataFrame,
     value: Column | str,
@@ -139,8 +150,8 @@ def exact_quantile(
     spark = df.sparkSession
     key_schema = ", ".join(f"`{k}` {x.schema[k].dataType.simpleString()}" for k in keys)
     large_keys = spark.createDataFrame([[r[k] for k in keys] for r in first], key_schema)
-    small = _sorted_small_groups(x.join(F.broadcast(large_keys), keys, "left_anti"), keys, q, by)
-    x = x.join(F.broadcast(large_keys), keys)
+    small = _sorted_small_groups(_match(x, large_keys, keys, "left_anti"), keys, q, by)
+    x = _match(x, large_keys, keys)
 
     # Per-group state. "lo/hi/below/inside" is a bracket whose counts were
     # verified exactly; "proposal" is a narrower bracket read from a sketch.
@@ -154,14 +165,14 @@ def exact_quantile(
 
     def bracket_frame(groups, bounds):
         rows = [list(k) + list(bounds(state[k])) for k in groups]
-        return F.broadcast(spark.createDataFrame(rows, key_schema + ", _lo double, _hi double"))
+        return spark.createDataFrame(rows, key_schema + ", _lo double, _hi double")
 
     for _ in range(_MAX_ROUNDS):
         proposed = [k for k, st in state.items() if st["proposal"] is not None]
         if not proposed:
             break
         counted = (
-            x.join(bracket_frame(proposed, lambda st: st["proposal"]), keys)
+            _match(x, bracket_frame(proposed, lambda st: st["proposal"]), keys)
             .groupBy(*keys)
             .agg(
                 F.count_if(F.col("_lo").isNotNull() & (F.col(_X) < F.col("_lo"))).alias("below"),
@@ -184,7 +195,7 @@ def exact_quantile(
         if not refine:
             break
         sketches = (
-            x.join(bracket_frame(refine, lambda st: (st["lo"], st["hi"])), keys)
+            _match(x, bracket_frame(refine, lambda st: (st["lo"], st["hi"])), keys)
             .where(_in_bracket(F.col(_X), F.col("_lo"), F.col("_hi")))
             .groupBy(*keys)
             .agg(F.percentile_approx(_X, _GRID, _ACCURACY).alias("sketch"))
@@ -200,33 +211,28 @@ def exact_quantile(
 
     rows = []
     for k, st in state.items():
-        tied = st["lo"] is not None and st["lo"] == st["hi"]
         rows.append(list(k) + [st["n"], st["lo"], st["hi"], st["k0"] - st["below"],
-                               st["k1"] - st["below"], st["frac"], tied])
+                               st["k1"] - st["below"], st["frac"]])
     info = spark.createDataFrame(
         rows,
         key_schema + ", value_count long, _lo double, _hi double, _r0 long, _r1 long,"
-        " _frac double, _tied boolean",
+        " _frac double",
     )
-    # A bracket whose bounds are equal already is the answer: skip its values.
-    picked = (
-        x.join(F.broadcast(info.where(~F.col("_tied"))), keys)
+    counted = (
+        _match(x, info, keys)
         .where(_in_bracket(F.col(_X), F.col("_lo"), F.col("_hi")))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(_X)).alias("_vals"))
+        .groupBy(*keys, _X, "value_count", "_r0", "_r1", "_frac")
+        .agg(F.count(F.lit(1)).alias("_times"))
+        .withColumn("_until", F.sum("_times").over(Window.partitionBy(*keys).orderBy(_X)))
     )
-    v0 = F.element_at("_vals", (F.col("_r0") + 1).cast("int"))
-    v1 = F.element_at("_vals", (F.col("_r1") + 1).cast("int"))
+
+    def value_at(rank: str) -> Column:
+        return F.max(F.when((F.col(rank) < F.col("_until")) & (F.col(rank) >= F.col("_until") - F.col("_times")), F.col(_X)))
+
     out = (
-        F.broadcast(info)
-        .join(picked, keys, "left")
-        .select(
-            *keys,
-            "value_count",
-            F.when(F.col("_tied"), F.col("_lo"))
-            .otherwise(interpolate(v0, v1, F.col("_frac")))
-            .alias("quantile"),
-        )
+        counted.groupBy(*keys, "value_count", "_frac")
+        .agg(value_at("_r0").alias("_v0"), value_at("_r1").alias("_v1"))
+        .select(*keys, "value_count", interpolate(F.col("_v0"), F.col("_v1"), F.col("_frac")).alias("quantile"))
     )
     if not by:
         out = out.drop(_GROUP)

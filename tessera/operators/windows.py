@@ -7,10 +7,12 @@ a hot key can be cut into ordered chunks as long as each chunk also sees the
 ``halo`` rows just before it:
 
 1. one aggregation finds the keys with more than ``target_rows`` rows and their
-   order range; the heaviest ``MAX_SPLIT_KEYS`` of them are split (a bounded
-   table, broadcast), any lighter ones beyond that stay whole;
-2. rows of those keys get a chunk number from their order value; all other
-   rows stay in chunk 0;
+   approximate percentiles of their order value (at most one key per
+   ``target_rows`` rows of the table, so the plan is small and is broadcast);
+2. rows of those keys get a chunk number from these percentiles, so chunks have
+   about equal row counts however unevenly the order values lie; all other
+   rows stay in chunk 0. Rows without a key belong to no series and are spread
+   by their order columns;
 3. the last ``halo`` rows of each chunk ("tails") are ranked per key, and each
    tail row is copied, flagged as halo, into every later chunk whose start lies
    at most ``halo`` rows after it;
@@ -30,8 +32,8 @@ from pyspark.sql import functions as F
 
 
 DEFAULT_SEGMENT_ROWS = 5_000_000
-# At most this many hot keys are split; the split plan is broadcast.
-MAX_SPLIT_KEYS = 50_000
+# Order values between two of these percentiles are taken to lie evenly.
+_STEPS = 64
 _C = "_seg_chunk"
 _H = "_seg_halo"
 
@@ -64,45 +66,42 @@ def keyed_window(
     for k in keys:
         has_key = has_key & F.col(k).isNotNull()
 
-    stats_source = plan_from if plan_from is not None else df
-    # The heaviest keys first; the cut only decides which keys are split, every
-    # row is still processed.
+    # The rows of a null key have no neighbours: each stands alone.
+    spread = F.when(~has_key, F.xxhash64(*order_by))
+
+    stats_source = (plan_from if plan_from is not None else df).where(has_key)
     heavy = (
-        stats_source.where(has_key)
-        .groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min(order_value).alias("_lo"),
-            F.max(order_value).alias("_hi"),
-        )
-        .where(F.col("_n") > target_rows)
-        .orderBy(F.col("_n").desc())
-        .limit(MAX_SPLIT_KEYS)
-        .collect()
+        stats_source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target_rows).collect()
     )
     if not heavy:
-        return compute(df, Window.partitionBy(*keys).orderBy(*ordering))
+        out = compute(df.withColumn(_C, spread), Window.partitionBy(*keys, _C).orderBy(*ordering))
+        return out.drop(_C)
 
     spark = df.sparkSession
     key_schema = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
-    plan_rows = []
-    for r in heavy:
-        chunks = math.ceil(r["_n"] / target_rows)
-        width = max(1.0, (float(r["_hi"]) - float(r["_lo"]) + 1.0) / chunks)
-        plan_rows.append([r[k] for k in keys] + [float(r["_lo"]), width])
-    plan = spark.createDataFrame(plan_rows, key_schema + ", _lo double, _width double")
-
+    sizes = spark.createDataFrame(
+        [[r[k] for k in keys] + [math.ceil(r["_n"] / target_rows / _STEPS)] for r in heavy], key_schema + ", _per_step long"
+    )
+    value = order_value.cast("double")
+    plan = (
+        stats_source.withColumn("_value", value)
+        .join(F.broadcast(sizes), keys)
+        .groupBy(*keys, "_per_step")
+        .agg(F.percentile_approx("_value", [i / _STEPS for i in range(_STEPS + 1)], 10_000).alias("_cuts"))
+    )
+    plan = spark.createDataFrame(plan.collect(), plan.schema)
+    # The step a value falls into, then its share of the way to the next one.
+    step = F.greatest(F.size(F.filter("_cuts", lambda c: c <= F.col("_value"))) - 1, F.lit(0))
+    start, end = F.get("_cuts", F.col("_step")), F.coalesce(F.get("_cuts", F.col("_step") + 1), F.col("_value") + 1)
+    part = F.floor((F.col("_value") - start) / F.greatest(end - start, F.lit(1e-9)) * F.col("_per_step"))
+    chunk = F.col("_step") * F.col("_per_step") + F.least(F.greatest(part, F.lit(0)), F.col("_per_step") - 1)
     chunked = (
         df.join(F.broadcast(plan), keys, "left")
-        .withColumn(
-            _C,
-            F.when(
-                F.col("_lo").isNotNull(),
-                F.floor((order_value.cast("double") - F.col("_lo")) / F.col("_width")),
-            ).otherwise(F.lit(0)).cast("long"),
-        )
-        .withColumn("_heavy", F.col("_lo").isNotNull())
-        .drop("_lo", "_width")
+        .withColumn("_heavy", F.col("_cuts").isNotNull())
+        .withColumn("_value", value)
+        .withColumn("_step", step)
+        .withColumn(_C, F.when(F.col("_heavy"), chunk).otherwise(F.coalesce(spread, F.lit(0))).cast("long"))
+        .drop("_cuts", "_value", "_step", "_per_step")
     )
 
     # Tails: the last `halo` rows of every chunk of a heavy key.

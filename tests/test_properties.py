@@ -184,3 +184,29 @@ def test_split_plan_from_another_frame_changes_nothing(spark):
     for a, b in zip(plain, split):
         assert a.seq == b.seq and a.prev == b.prev
         assert (a.m is None and b.m is None) or abs(a.m - b.m) < 1e-9
+
+
+def test_exact_quantile_of_tied_values_and_null_groups(spark):
+    rows = [(None, 5.0)] * 400 + [("a", 1.0)] * 300 + [("a", 2.0)] * 301 + [("b", float(i)) for i in range(500)] + [("c", 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.value_count, r.quantile) for r in exact_quantile(df, "v", 0.5, by=["g"], max_values_per_group=50).collect()}
+    assert got == {None: (400, 5.0), "a": (601, 2.0), "b": (500, 249.5), "c": (1, 7.0)}
+
+
+def test_chunks_follow_row_counts_not_order_values(spark):
+    from tessera.operators.windows import keyed_window
+
+    # One stray early value; half of the rows have no key.
+    rows = [("k", -(10**9))] + [("k", i) for i in range(3999)] + [(None, i) for i in range(4000)]
+    df = spark.createDataFrame(rows, "k string, t long")
+    sizes = []
+
+    def compute(d, w):
+        sizes.extend(r[0] for r in d.withColumn("n", F.count("*").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).select("n").distinct().collect())
+        return d.withColumn("before", F.lag("t").over(w))
+
+    out = keyed_window(df, ["k"], ["t"], F.col("t"), 3, compute, target_rows=100)
+    assert max(sizes) < 300
+    got = {r.t: r.before for r in out.where("k is not null").collect()}
+    assert got == {-(10**9): None, 0: -(10**9)} | {i: i - 1 for i in range(1, 3999)}
+    assert out.count() == len(rows)
