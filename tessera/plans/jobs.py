@@ -23,6 +23,7 @@ from tessera.operators.quality import (
     validation_report,
 )
 from tessera.plans import country, market, ticks
+from tessera.session import materialize
 from tessera.sources.csv import write_csv, write_lines
 
 
@@ -35,7 +36,10 @@ class JobResult:
 
 
 def with_retry(run: Callable[[], JobResult], retries: int = 1, delay_seconds: float = 0.0) -> JobResult:
-    """Run ``run`` and retry it up to ``retries`` times when it raises."""
+    """Run ``run`` and retry it up to ``retries`` times when it raises.
+
+    A missing column (``KeyError``) is raised at once, as no retry can mend it.
+    """
     attempt = 0
     while True:
         attempt += 1
@@ -43,20 +47,20 @@ def with_retry(run: Callable[[], JobResult], retries: int = 1, delay_seconds: fl
             result = run()
             result.attempts = attempt
             return result
-        except Exception:
-            if attempt > retries:
+        except Exception as error:
+            if attempt > retries or isinstance(error, KeyError):
                 raise
             time.sleep(delay_seconds)
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once in the shared checkpoint folder and cut its lineage."""
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def run_market_job(
     spark: SparkSession, bars: DataFrame, out_dir: str, per_series_fill: bool = False,
-    retries: int = 1,
+    retries: int = 1, retry_delay_seconds: float = 0.0,
 ) -> JobResult:
     """The daily market job over an export DataFrame, writing below ``out_dir``.
 
@@ -75,8 +79,8 @@ def run_market_job(
             outputs[name] = path
 
         put("cleaned_prices", cleaned, ["seq"])
-        measured = _checkpoint(market.indicators(cleaned))
-        tables = market.indicator_tables(measured.orderBy("seq"))
+        measured = _checkpoint(market.indicators(cleaned).orderBy("seq"))
+        tables = market.indicator_tables(measured)
         put("daily_returns", tables["daily"])
         put("weekly_returns", tables["weekly"])
         put("volatility", tables["volatility"])
@@ -95,11 +99,11 @@ def run_market_job(
             put("final_indicators", joined)
         return JobResult(verdict.passed, verdict.lines, outputs)
 
-    return with_retry(run, retries)
+    return with_retry(run, retries, retry_delay_seconds)
 
 
 def run_country_job(
-    spark: SparkSession, areas: DataFrame, out_dir: str, repair: bool = True, retries: int = 1,
+    spark: SparkSession, areas: DataFrame, out_dir: str, repair: bool = True, retries: int = 1, retry_delay_seconds: float = 0.0,
 ) -> JobResult:
     """The repairing (default) or strict country job, writing below ``out_dir``.
 
@@ -129,10 +133,11 @@ def run_country_job(
             outputs["summary"] = summary_path
         return JobResult(verdict.passed, verdict.lines, outputs)
 
-    return with_retry(run, retries)
+    return with_retry(run, retries, retry_delay_seconds)
 
 
-def run_tick_indicators_job(spark: SparkSession, feed: DataFrame, out_dir: str, retries: int = 1) -> JobResult:
+def run_tick_indicators_job(spark: SparkSession, feed: DataFrame, out_dir: str, retries: int = 1,
+                            retry_delay_seconds: float = 0.0) -> JobResult:
     """Daily bars and their indicators from a trade feed, with a bar report.
 
     Outputs: ``daily_bars``, ``indicators`` (CSV) and ``validation`` (text);
@@ -153,7 +158,7 @@ def run_tick_indicators_job(spark: SparkSession, feed: DataFrame, out_dir: str,
         outputs["validation"] = report_path
         return JobResult(verdict.passed, verdict.lines, outputs)
 
-    return with_retry(run, retries)
+    return with_retry(run, retries, retry_delay_seconds)
 
 
 def run_market_job_from_csv(spark: SparkSession, csv_path: str, out_dir: str,

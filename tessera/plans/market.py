@@ -311,10 +311,20 @@ PRICE_CSV_TYPES = {
 }
 
 
-def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
+# Headings of the exchange's own export file and the columns they fill.
+EXPORT_HEADINGS = {
+    "Index Name": "index_name", "Date": "trade_date", "Open": "open_px", "High": "high_px", "Low": "low_px",
+    "Close": "close_px", "Volume": "volume", "Turnover": "turnover", "P/E": "pe_ratio", "P/B": "pb_ratio",
+    "Div Yield": "div_yield",
+}
+
+
+def read_price_csv(spark: SparkSession, path: str, headings: dict[str, str] = EXPORT_HEADINGS) -> DataFrame:
     """Read the price export from CSV files: typed columns, NA tokens as null,
-    and ``line_order`` giving file order (file name, then line)."""
-    return read_csv(spark, path, PRICE_CSV_TYPES, multi_line=True)
+    and ``line_order`` giving file order (file name, then line). ``headings``
+    maps headings of the file to column names; others keep their name."""
+    types = PRICE_CSV_TYPES | {h: PRICE_CSV_TYPES[c] for h, c in headings.items() if c in PRICE_CSV_TYPES}
+    return read_csv(spark, path, types, multi_line=True).withColumnsRenamed(headings)
 
 
 def csv_table_write(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -323,7 +333,7 @@ def csv_table_write(spark: SparkSession, root: str, out_dir: str | None = None)
     path = out_dir or shared_work_dir(spark, "cleaned-prices")
     write_csv(cleaned, path, [ORDER])
     types = {f.name: f.dataType.simpleString() for f in cleaned.schema.fields}
-    return read_csv(spark, path, types, order_col=None).select(*cleaned.columns)
+    return read_csv(spark, path, types, na_values=[""], order_col=None).select(*cleaned.columns)
 
 
 def validation_report_write(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

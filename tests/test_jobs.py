@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import country, jobs, market
-from tessera.sources.csv import read_csv, read_lines
+from tessera.sources.csv import read_csv, read_lines, write_csv
 
 BARS = (
     "seq long, index_name string, trade_date string, open_px double, high_px double, "
@@ -46,6 +46,25 @@ def test_market_job_gate(spark, out_dir):
     assert read_csv(spark, os.path.join(out_dir, "cleaned_prices"), order_col=None).count() == 35
 
 
+def test_a_run_stopped_while_writing_leaves_the_last_result(spark, out_dir):
+    assert jobs.run_market_job(spark, _bars(spark), out_dir).passed
+    final = os.path.join(out_dir, "final_indicators")
+    before = sorted(read_csv(spark, final, order_col=None).collect())
+    cut_off = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error("stopped")).otherwise("x").alias("x"))
+    with pytest.raises(Exception, match="stopped"):
+        write_csv(cut_off, final)
+    assert sorted(read_csv(spark, final, order_col=None).collect()) == before
+    assert jobs.run_market_job(spark, _bars(spark, 35), out_dir).passed
+    assert read_csv(spark, final, order_col=None).count() == 35
+
+
+def test_market_job_reads_the_exchange_headings(spark, out_dir):
+    source = os.path.join(out_dir, "export")
+    write_csv(_bars(spark).toDF("line", "Index Name", "Date", "Open", "High", "Low", "Close").drop("line"), source)
+    result = jobs.run_market_job_from_csv(spark, source, os.path.join(out_dir, "out"))
+    assert result.passed and read_csv(spark, result.outputs["final_indicators"], order_col=None).count() == 40
+
+
 def test_market_job_retries_once(spark, out_dir):
     calls = {"n": 0}
     real = market.clean_prices
