@@ -7,8 +7,8 @@ line therefore emits all its variants with one word left out, as hashed keys, an
 equal keys are joined; the place of the missing word verifies the distance.
 
 Within one edit, two lines also agree on their first or on their last half. Only
-lines that share a half with another line emit variants, which keeps their number
-small without losing a pair.
+lines that share a half with another line emit variants, and only with words of
+the other half left out, which keeps their number small without losing a pair.
 """
 
 from __future__ import annotations
@@ -80,21 +80,27 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         ),
         "lines-distinct",
     )
-    halves = distinct.select("line", F.explode(F.array_distinct(F.array(*keys))).alias("key"))
+    halves = distinct.select("line", F.posexplode(F.array(*keys)).alias("side", "key"))
     common = halves.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a < b").select("key")
-    near = halves.join(common, "key", "left_semi").select("line").distinct()
+    # Which halves a line shares: 1 for the first, 2 for the last, 3 for both.
+    near = halves.join(common, "key", "left_semi").groupBy("line").agg(F.bit_or(F.col("side") % 2 + 1).alias("sides"))
     asked = (
-        distinct.join(near, "line", "left_semi").groupBy("first.doc_id").agg(F.collect_list("first.line_no").alias("asked"))
+        distinct.join(near, "line").groupBy("first.doc_id").agg(F.collect_list(F.col("first.line_no") * 4 + F.col("sides")).alias("asked"))
     )
 
     def vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each asked line as it is (place -1) and with each of its words left out."""
+        """Each asked line as it is (place -1) and with each word left out that an edit may concern."""
         for batch in slices(batches, "text"):
             words, text, number = _lines(batch)
             offset = np.searchsorted(text, np.arange(batch.num_rows))
-            chosen = np.concatenate([offset[i] + np.array(x, dtype=np.int64) for i, x in enumerate(batch.column("asked").to_pylist())])
+            wanted = batch.column("asked").to_pylist()
+            sides = np.concatenate([np.array(x, dtype=np.int64) % 4 for x in wanted])
+            chosen = np.concatenate([offset[i] + np.array(x, dtype=np.int64) // 4 for i, x in enumerate(wanted)])
             start, stop = words.first[chosen], words.first[chosen + 1]
             of, place, variant = words.without_each(start, stop)
+            size = (stop - start)[of]
+            open_ = ((sides[of] & 1 > 0) & (place >= (size - 1) // 2)) | ((sides[of] & 2 > 0) & (place <= size // 2))
+            of, place, variant = of[open_], place[open_], variant[open_]
             whole = words.runs(start, stop)
             of = np.concatenate([np.arange(len(chosen)), of])
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[text[chosen]]
