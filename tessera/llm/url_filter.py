@@ -38,17 +38,18 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def host_suffixes(host: Column) -> Column:
-    """The host and its parent domains: ``a.b.c``, ``b.c``, ``c``."""
+def host_suffixes(host: Column, most: int) -> Column:
+    """The host and its parent domains of at most ``most`` labels: ``a.b.c``, ``b.c``, ``c``."""
     labels = F.split(host, r"\.", -1)
+    first = F.greatest(F.size(labels) - (most - 1), F.lit(1))
     return F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+        F.sequence(first, F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
     )
 
 
-def path_prefixes(path: Column) -> Column:
-    """The empty path and every prefix that ends in a slash: ``""``, ``/``, ``/a/``, ``/a/b/``."""
-    parts = F.split(path, "/", -1)
+def path_prefixes(path: Column, most: int) -> Column:
+    """The empty path and its prefixes that end in one of the first ``most`` slashes: ``""``, ``/``, ``/a/``."""
+    parts = F.split(path, "/", most + 1)
     return F.transform(
         F.sequence(F.lit(0), F.size(parts) - 1),
         lambda i: F.when(i == 0, F.lit("")).otherwise(F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/"))),
@@ -69,7 +70,8 @@ def match_rules(urls: DataFrame, rules: DataFrame, url: str = "url", default: st
     URLs without a fitting rule, null ones included, get the ``default`` verdict
     and a null rule. Rules with a null field are ignored.
 
-    Each distinct host and path is looked up once. Spark broadcasts a side of
+    Each distinct host and path is looked up once, and expanded only as deep as the
+    deepest rule, so that a URL of very many labels or slashes costs no more. Spark broadcasts a side of
     the joins only if its measured size allows, and splits hot URLs otherwise.
     """
     placed = urls.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
@@ -79,10 +81,13 @@ def match_rules(urls: DataFrame, rules: DataFrame, url: str = "url", default: st
         .withColumn("rule_digest", digest(F.col("rule_host"), F.regexp_extract("rule_path", r"(?s)^(.*/)?", 0)))
         .withColumn("short", F.substring("rule_digest", 1, PREFIX_DIGITS))
     )
+    labels, slashes = stored.agg(
+        F.max(F.size(F.split("rule_host", r"\."))), F.max(F.size(F.split("rule_path", "/")) - 1)
+    ).first()
     places = placed.select("host", "path").filter("host != '' or path != ''").distinct()
     looked_up = (
-        places.withColumn("suffix", F.explode(host_suffixes(F.col("host"))))
-        .withColumn("prefix", F.explode(path_prefixes(F.col("path"))))
+        places.withColumn("suffix", F.explode(host_suffixes(F.col("host"), labels or 1)))
+        .withColumn("prefix", F.explode(path_prefixes(F.col("path"), slashes or 0)))
         .withColumn("full", digest(F.col("suffix"), F.col("prefix")))
         .select("host", "path", "full", F.substring("full", 1, PREFIX_DIGITS).alias("short"))
     )

@@ -9,7 +9,7 @@ URLS = [
     "http://example.com?x=/en/", "https://shop.example.com/en/a/b#c?d", "http://xexample.com/en/2", "http://a.net/es/",
     "http://a.net/es", "http://net/fr/x", "http://a.org/en/", "http://a.com//en/", "x://y://example.com/en/",
     "http://a.net/es/\n/x", "http://.com/", "http://a.net/english", "http://a.net/ES/", "http://" + "s." * 300 + "com/" + "p/" * 300,
-    "http://example.com/en/", "http://a.org/pre", "http://a.org/prefix/x", "http://b.a.org/abc/",
+    "http://a.net" + "/" * 50_000, "http://" + "a." * 20_000 + "net/es/", "http://example.com/en/", "http://a.org/pre", "http://a.org/prefix/x", "http://b.a.org/abc/",
 ]
 MORE_RULES = (("block", "a.org", "/pre"), ("allow", "b.a.org", "/a"), ("block", "a.org", "/abc"), ("allow", "a.org", ""), ("block", None, "/"))
 
