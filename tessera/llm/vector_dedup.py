@@ -36,6 +36,8 @@ def close_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[
     For units u = a + e and v = b + f with codes a, b and losses e, f, the product
     of u and v differs from that of a and b by at most |e| + |f| + |e| |f|.
     """
+    # Scaling by a power of two is exact and keeps squares of huge or tiny numbers in range.
+    left, right = (np.ldexp(x, -np.frexp(np.abs(x).max(axis=1))[1][:, None]) for x in (left, right))
     lengths = [np.linalg.norm(x, axis=1) for x in (left, right)]
     (a, a_scale, a_loss), (b, b_scale, b_loss) = (quantise(x / n[:, None]) for x, n in zip((left, right), lengths))
     # Sums of products of codes are whole numbers, exact in the chosen type.
@@ -73,7 +75,8 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, tile_rows: in
     Only vectors of equal, non-null label are compared. A vector that is null,
     empty, zero or holds a null or non-finite number links with nothing, nor do
     vectors of different lengths link. Equal vectors are compared once for all their
-    rows. ``vec_id`` must be unique. One vector of each component is kept.
+    rows. ``vec_id`` must be unique. One vector of each component is kept. A row
+    without ``vec_id`` links only with equal vectors, and is kept if there are none.
     """
     rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector"))
     sound = F.col("label").isNotNull() & F.exists("vector", lambda x: x != 0) & F.forall(
@@ -85,7 +88,8 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, tile_rows: in
     )
     sizes = distinct.groupBy("label", F.size("vector").alias("width")).agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
     dealt = (
-        distinct.withColumn("width", F.size("vector"))
+        distinct.filter("first_id is not null")
+        .withColumn("width", F.size("vector"))
         .join(sizes, ["label", "width"])
         .withColumn("tile", F.pmod(F.xxhash64("first_id"), "tiles"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
@@ -131,7 +135,7 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, tile_rows: in
     component = F.coalesce("component_id", "vec_id")
     return rows.join(found, ["label", "vector"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        component.alias("component_id"), (component == F.col("vec_id")).alias("kept"),
+        component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
 
 

@@ -59,6 +59,14 @@ def test_pairs_near_the_threshold_are_exact():
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
 
 
+def test_huge_and_tiny_numbers_and_missing_ids(spark):
+    rows = [(1, [3.0, 0.1]), (2, [3e-200, 0.0]), (3, [3e200, 1e199]), (4, [-1e-300, 1e-300]), (None, [3.0, 0.1]), (None, [0.5, 2.0])]
+    table = spark.createDataFrame([(i, x, 1) for i, x in rows], "vec_id long, embedding array<double>, label int")
+    got = v.link_vectors(table).collect()
+    assert {tuple(r) for r in got if r.vec_id} == {(1, 3, 1, True), (2, 3, 1, False), (3, 3, 1, False), (4, 0, 4, True)}
+    assert {tuple(r) for r in got if not r.vec_id} == {(None, 3, 1, False), (None, 0, None, True)}
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert v.link_vectors(table).count() == 0
