@@ -58,9 +58,10 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     Lines are ordered by ``doc_id``, then by place. Of equal lines the first is
     considered; it goes too if a line within one edit of it appeared earlier.
-    ``docs`` has a unique whole number ``doc_id`` and ``text``.
+    ``docs`` has a unique whole number ``doc_id`` and ``text``. Rows without
+    ``doc_id`` have no place in that order and are left out.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -134,15 +135,16 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .join(gone, "line")
         .filter(F.col("late").isNotNull() | (F.struct("doc_id", "line_no") != F.col("first")))
         .groupBy("doc_id")
-        .agg(F.collect_list(F.col("line_no").cast("int")).alias("gone"))
+        .agg(F.collect_set(F.col("line_no").cast("int")).alias("gone"))
     )
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with ``text`` freed of repeated lines, and ``n_lines`` and ``n_removed``.
 
-    Columns of the last two names are replaced. Texts without such lines, and null
-    ones (no lines), stay as they are.
+    Columns of the last two names are replaced. Texts without such lines, null ones
+    (no lines) and those without ``doc_id`` stay as they are. Rows that share a
+    ``doc_id`` lose the same line numbers.
     """
     held = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     gone = repeated_lines(docs, min_words).select(F.col("doc_id"), F.col("gone").alias("_gone"))

@@ -84,3 +84,12 @@ def test_table_of_documents(spark, data_dir):
 
 def test_empty_table(spark):
     assert found(spark.createDataFrame([], "doc_id long, text string")) == {}
+
+
+def test_missing_and_shared_ids(spark):
+    line = "one two three four five six seven eight nine"
+    rows = [(None, line), (1, f"{line}\n{line}"), (1, f"{line}\n{line}"), (2, line), (None, None)]
+    got = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(
+        map(repr, [(None, line, 1, 0), (1, line, 2, 1), (1, line, 2, 1), (2, "", 1, 1), (None, None, 0, 0)])
+    )
