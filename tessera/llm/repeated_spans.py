@@ -30,6 +30,8 @@ from tessera.llm.words import Words, hash_words, slices
 from tessera.session import read_table
 
 WINDOW_WORDS = 35
+#: Stands for a missing document id while texts are compared.
+_NO_ID = -(2**63)
 
 
 @dataclass
@@ -106,9 +108,10 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, text: str
     sequence that also starts elsewhere, in this text or another, all judged on the
     input. ``kept`` holds the remaining words with one space between them; it is null
     where nothing was removed. ``kept_sha256`` is its digest, or that of all words. A
-    null text has no words. ``doc_id`` must be a unique whole number.
+    null text has no words. ``doc_id`` is a whole number; rows that share one, or
+    have none, are compared like all others.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.col(text).alias("text"))
     pieces = staged(_pieces_of(docs, window), "span-pieces")
     edges = pieces.groupBy("edge").agg(F.sum("times").alias("uses"), (F.min("piece") < F.max("piece")).alias("branches"))
     shared = staged(pieces.join(edges.filter("uses > 1").drop("uses"), "edge"), "span-shared")
@@ -157,7 +160,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, text: str
                 count = found.last[asked] - found.first[asked] + 1
                 start = np.concatenate([np.arange(a, b + 1) for a, b in zip(found.first[asked], found.last[asked])] or [asked])
                 yield pa.RecordBatch.from_arrays(
-                    [_longs(words.runs(start, start + window)), _longs(np.full(len(start), doc_id.as_py() or 0)), _longs(np.repeat(1 + held, count))],
+                    [_longs(words.runs(start, start + window)), _longs(np.full(len(start), doc_id.as_py())), _longs(np.repeat(1 + held, count))],
                     ["span", "doc_id", "uses"],
                 )
 
@@ -180,7 +183,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, text: str
                 np.add.at(cover, single, 1)
                 np.add.at(cover, single + window, -1)
                 stays = np.cumsum(cover)[:-1] == 0
-                kept = [w for w, stay in zip(row["text"].encode().split(), stays.tolist()) if stay]
+                kept = [w for w, stay in zip((row["text"] or "").encode().split(), stays.tolist()) if stay]
                 rows.append({
                     "doc_id": row["doc_id"], "n_words": len(stays), "n_removed": int((~stays).sum()),
                     "kept": None if stays.all() else b" ".join(kept).decode(), "kept_sha256": _digest(kept),
@@ -196,7 +199,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, text: str
     same = settled.filter("n_words is not null").select(
         "doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), F.lit(None).cast("string").alias("kept"), "kept_sha256"
     )
-    return changed.union(same)
+    return changed.union(same).withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

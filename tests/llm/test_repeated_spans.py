@@ -58,3 +58,10 @@ def test_table_of_documents(spark, data_dir):
 
 def test_empty_table(spark):
     assert found(spark.createDataFrame([], "doc_id long, text string")) == {}
+
+
+def test_missing_and_shared_ids(spark):
+    passage = " ".join(f"w{i}" for i in range(40))
+    rows = [(None, passage), (None, None), (1, "a b"), (1, f"{passage} end"), (2, f"start {passage}")]
+    got = remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in got) == [(0, 0, 0), (0, 40, 40), (1, 2, 0), (1, 41, 40), (2, 41, 40)]
