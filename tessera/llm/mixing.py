@@ -155,14 +155,17 @@ def mixed_documents(docs: DataFrame, seed: int = 7, block_words: int = BLOCK_WOR
     """The mix as documents: ``docs`` with one row for each pass that takes words of it.
 
     ``text`` holds the words taken in that pass with the white space after them,
-    and ``n_chars``, if there is one, its length. ``doc_id`` must be unique.
+    and ``n_chars``, if there is one, its length. Rows that share a ``doc_id``, or
+    have none, are taken whole and together.
     """
     spans, sized = mix_spans(docs, seed=seed, block_words=block_words)
     taken = spans.groupBy("doc_id", "pass_no").agg(
         F.sum("n_words").alias("_taken"), F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_spans")
     )
-    taken = taken.join(sized.select("doc_id", "size"), "doc_id").select(
-        "doc_id", F.when(F.col("_taken") < F.col("size"), F.col("_spans")).alias("_spans")
+    # Ids that only one row has; the spans of others do not say which row they are from.
+    single = sized.filter("doc_id is not null").groupBy("doc_id").agg(F.max("size").alias("size"), F.count("*").alias("rows")).filter("rows = 1")
+    taken = taken.join(single, "doc_id", "left").select(
+        F.col("doc_id").alias("_taken_id"), F.when(F.col("_taken") < F.col("size"), F.col("_spans")).alias("_spans")
     )
     pieces = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
     cut = F.get(
@@ -174,7 +177,7 @@ def mixed_documents(docs: DataFrame, seed: int = 7, block_words: int = BLOCK_WOR
         ),
         F.lit(0),
     )
-    out = docs.join(taken, "doc_id").withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut))
+    out = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken_id"))).withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)

@@ -84,3 +84,9 @@ def test_permutation(spark):
 def test_empty_table(corpus):
     spans, sized = mixing.mix_spans(corpus.limit(0))
     assert spans.count() == 0 and sized.count() == 0
+
+
+def test_rows_with_shared_or_missing_ids_are_taken_whole(spark):
+    texts = [(1, "a b c"), (1, "a b c"), (1, "d e"), (None, "f g"), (2, "h"), (3, None)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in texts], "doc_id long, text string, source string")
+    assert sorted(str(tuple(r)) for r in mixing.mixed_documents(docs).select("doc_id", "text").collect()) == sorted(map(str, texts[:5]))
