@@ -6,8 +6,8 @@ into ordered buckets instead:
 
 1. inside each (key, bucket) a running ``last(ignorenulls)`` window fills the
    gaps it can (buckets are hash-partitioned, so all tasks work);
-2. the last filled value of every bucket is taken from that result (the window
-   output is already partitioned by bucket, so no extra shuffle);
+2. the last value of every column in every bucket is aggregated from the input
+   (combined before the shuffle, so only one row per task and bucket moves);
 3. a running window over that small bucket table carries values into the
    following buckets;
 4. the carried values are joined back on (key, bucket) and fill what is left.
@@ -31,6 +31,8 @@ ONE_BUCKET = "one bucket"
 # Below this many rows per bucket, extra buckets cost more than they save
 # (the carry step adds a few small jobs).
 MIN_BUCKET_ROWS = 100_000
+# Percentiles of the order value that buckets are cut at.
+_STEPS = 64
 _B = "_fill_bucket"
 
 
@@ -39,20 +41,25 @@ def order_buckets(
 ) -> Column | None:
     """Bucket expression over a numeric order value, ~``target_rows`` rows each.
 
-    Bounds come from the values (min, max, count over the whole table), so the
-    same row always lands in the same bucket whichever plan evaluates the
-    expression, and with per-key fills no key can put more than a bucket's
-    worth of rows into one (key, bucket) task, however hot it is.
-    Returns ``None`` when one bucket holds everything (small tables).
+    Buckets follow approximate percentiles of the values, so they hold about
+    equally many rows however unevenly the values lie. The same row always lands
+    in the same bucket whichever plan evaluates the expression, and with per-key
+    fills no key can put more than a bucket's worth of rows into one (key, bucket)
+    task, however hot it is. Returns ``None`` when one bucket holds everything
+    (small tables).
     """
     value = F.col(order_value) if isinstance(order_value, str) else order_value
-    r = one_row(df.agg(F.min(value), F.max(value), F.count(F.lit(1))))
-    return _buckets_from_stats(df, value, r[0], r[1], r[2], target_rows)
+    r = one_row(df.agg(_cuts(value), F.count(F.lit(1))))
+    return _buckets_from_stats(df, value, r[0], r[1], target_rows)
 
 
-def _buckets_from_stats(df: DataFrame, value: Column | str, lo, hi, n, target_rows: int) -> Column | None:
-    value = F.col(value) if isinstance(value, str) else value
-    if lo is None:
+def _cuts(value: Column) -> Column:
+    return F.percentile_approx(value.cast("double"), [i / _STEPS for i in range(_STEPS + 1)], 10_000)
+
+
+def _buckets_from_stats(df: DataFrame, value: Column | str, cuts: list[float] | None, n: int, target_rows: int) -> Column | None:
+    value = (F.col(value) if isinstance(value, str) else value).cast("double")
+    if not cuts:
         return None
     # At least one bucket per core once each would still hold MIN_BUCKET_ROWS,
     # so mid-sized tables fill in parallel too.
@@ -60,8 +67,17 @@ def _buckets_from_stats(df: DataFrame, value: Column | str, lo, hi, n, target_ro
     nb = max(buckets_for(n, target_rows), min(cores, n // MIN_BUCKET_ROWS))
     if nb <= 1:
         return None
-    width = max(1, math.ceil((hi - lo + 1) / nb))
-    return F.floor((value - F.lit(lo)) / F.lit(width)).cast("long")
+    steps = min(nb, _STEPS)
+    bounds = [cuts[round(i * _STEPS / steps)] for i in range(steps + 1)]
+    step = sum(((value >= bound).cast("long") for bound in bounds[1:-1]), F.lit(0).cast("long"))
+    per_step = math.ceil(nb / steps)
+    if per_step == 1:
+        return step
+    # Between two percentiles the values are taken to lie evenly.
+    start = F.get(F.array(*map(F.lit, bounds[:-1])), step.cast("int"))
+    width = F.get(F.array(*(F.lit(max(b - a, 1e-9)) for a, b in zip(bounds, bounds[1:]))), step.cast("int"))
+    part = F.floor((value - start) / width * per_step)
+    return step * per_step + F.greatest(F.least(part, F.lit(per_step - 1)), F.lit(0))
 
 
 def fill_gaps(
@@ -121,8 +137,9 @@ def fill_gaps(
         joined = local
     else:
         pick = F.max_by if forward else F.min_by
-        edge = local.groupBy(*keys, _B).agg(
-            pick(F.struct(*[F.col(filled[c]) for c in columns]), F.struct(*order_by)).alias("_edge")
+        place = F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
+        edge = df.withColumn(_B, bucket).groupBy(*keys, _B).agg(
+            *[pick(F.col(c), F.when(F.col(c).isNotNull(), place)).alias(filled[c]) for c in columns]
         )
         w_carry = (
             Window.partitionBy(*keys).orderBy(F.col(_B).asc() if forward else F.col(_B).desc())
@@ -130,12 +147,8 @@ def fill_gaps(
         )
         carry = edge.select(
             *keys, _B,
-            *[F.last(F.col("_edge")[filled[c]], ignorenulls=True).over(w_carry).alias(carried[c])
-              for c in columns],
+            *[F.last(filled[c], ignorenulls=True).over(w_carry).alias(carried[c]) for c in columns],
         )
-        if not keys:
-            # One row per bucket: the carry table is small by construction.
-            carry = F.broadcast(carry)
         joined = local.join(carry, [*keys, _B], "left")
         value = {c: F.coalesce(F.col(filled[c]), F.col(carried[c])) for c in columns}
 
@@ -164,11 +177,11 @@ def fill_both_ways(
     if columns is None:
         columns = [c for c in df.columns if c != order_by]
     stats = one_row(df.agg(
-        F.min(order_by).alias("_lo"), F.max(order_by).alias("_hi"), F.count(F.lit(1)).alias("_n"),
+        _cuts(F.col(order_by)).alias("_cuts"), F.count(F.lit(1)).alias("_n"),
         *[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_by))).alias(f"_first_{i}")
           for i, c in enumerate(columns)],
     ))
-    bucket = _buckets_from_stats(df, order_by, stats["_lo"], stats["_hi"], stats["_n"], target_rows)
+    bucket = _buckets_from_stats(df, order_by, stats["_cuts"], stats["_n"], target_rows)
     forward = fill_gaps(df, order_by, columns, bucket=bucket if bucket is not None else ONE_BUCKET)
     firsts = {c: stats[f"_first_{i}"] for i, c in enumerate(columns)}
     return forward.select(*[
@@ -176,30 +189,3 @@ def fill_both_ways(
         if c in firsts and firsts[c] is not None else F.col(c)
         for c in df.columns
     ])
-
-
-def fill_leading_from_first(
-    df: DataFrame,
-    order_by: str,
-    columns: list[str] | None = None,
-) -> DataFrame:
-    """Backward fill for a table that was already forward-filled table-wide.
-
-    After a forward fill the only gaps left are before a column's first value,
-    and a backward fill gives each of them that first value. So one global
-    aggregation (``min_by`` per column, partial then final) replaces a second
-    ordered pass; the one-row result is applied as literals.
-    """
-    if columns is None:
-        columns = [c for c in df.columns if c != order_by]
-    firsts = one_row(
-        df.agg(*[
-            F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_by))).alias(c)
-            for c in columns
-        ])
-    )
-    return df.select(*[
-        F.coalesce(F.col(c), F.lit(firsts[c]).cast(df.schema[c].dataType)).alias(c)
-        if c in columns and firsts[c] is not None else F.col(c)
-        for c in df.columns
-    ])

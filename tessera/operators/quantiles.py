@@ -31,7 +31,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import SMALL_SIDE_ROWS, collect_bounded
+from tessera.session import collect_bounded
 
 # Probabilities at which the sketch is read to build a bracket.
 _GRID = [i / 1000 for i in range(1001)]
@@ -131,10 +131,12 @@ def exact_quantile(
 
     # Groups small enough to sort whole are finished in Spark alone: their
     # values are sorted per group and the positions follow from the array
-    # size. Only large groups (at most SMALL_SIDE_ROWS of them) come to the
+    # size. Only large groups come to the
     # driver, as counts and sketch values, to be narrowed by brackets. The
     # first pass reads the sketch only near q (cheap); passes inside a
     # bracket, where each group's relative rank differs, read the full grid.
+    # Where even the large groups are too many for the driver, there are enough
+    # of them to keep all tasks busy with one group's counted values each.
     probs = _first_probs(q)
     stats = x.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
@@ -142,8 +144,12 @@ def exact_quantile(
     )
     first = collect_bounded(stats.where(F.col("n") > max_values_per_group))
     if first is None:
-        raise ValueError(
-            f"more than {SMALL_SIDE_ROWS} groups hold over {max_values_per_group} values each"
+        position = F.lit(q) * (F.col("value_count") - 1)
+        return _at_ranks(
+            x.groupBy(*keys, _X).agg(F.count(F.lit(1)).alias("_times"))
+            .withColumn("value_count", F.sum("_times").over(Window.partitionBy(*keys)))
+            .withColumns({"_r0": F.floor(position), "_r1": F.ceil(position), "_frac": position - F.floor(position)}),
+            keys,
         )
     if not first:
         return _sorted_small_groups(x, keys, q, by)
@@ -218,25 +224,30 @@ def exact_quantile(
         key_schema + ", value_count long, _lo double, _hi double, _r0 long, _r1 long,"
         " _frac double",
     )
-    counted = (
+    inside = (
         _match(x, info, keys)
         .where(_in_bracket(F.col(_X), F.col("_lo"), F.col("_hi")))
         .groupBy(*keys, _X, "value_count", "_r0", "_r1", "_frac")
         .agg(F.count(F.lit(1)).alias("_times"))
-        .withColumn("_until", F.sum("_times").over(Window.partitionBy(*keys).orderBy(_X)))
     )
+    out = _at_ranks(inside, keys)
+    if not by:
+        out = out.drop(_GROUP)
+    return small.unionByName(out)
+
+
+def _at_ranks(counted: DataFrame, keys: list[str]) -> DataFrame:
+    """The quantile per group from its distinct values, their counts and the two ranks around it."""
+    counted = counted.withColumn("_until", F.sum("_times").over(Window.partitionBy(*keys).orderBy(_X)))
 
     def value_at(rank: str) -> Column:
         return F.max(F.when((F.col(rank) < F.col("_until")) & (F.col(rank) >= F.col("_until") - F.col("_times")), F.col(_X)))
 
-    out = (
+    return (
         counted.groupBy(*keys, "value_count", "_frac")
         .agg(value_at("_r0").alias("_v0"), value_at("_r1").alias("_v1"))
         .select(*keys, "value_count", interpolate(F.col("_v0"), F.col("_v1"), F.col("_frac")).alias("quantile"))
     )
-    if not by:
-        out = out.drop(_GROUP)
-    return small.unionByName(out)
 
 
 def _sorted_small_groups(x: DataFrame, keys: list[str], q: float, by: list[str]) -> DataFrame:

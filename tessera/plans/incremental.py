@@ -48,7 +48,7 @@ class MarketHistory:
     # -- committed state ----------------------------------------------------------
     def commits(self) -> list[Commit]:
         try:
-            rows = self.spark.read.json(f"{self.root}/_commits").collect()
+            rows = self.spark.read.schema("attempt string, max_seq long, batch int").json(f"{self.root}/_commits").collect()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return []
@@ -113,8 +113,9 @@ class MarketHistory:
         for table, df in (("history", filled), ("indicators", measured), ("tails", tails),
                           ("carry", new_carry)):
             df.write.parquet(self._paths(table, [commit])[0])
-        # The batch number comes back from the folder name when commits are read.
+        # The batch number comes back from the folder name when commits are read. A
+        # run stopped before its record was complete may have left the folder behind.
         self.spark.createDataFrame(
             [(commit.attempt, commit.max_seq)], "attempt string, max_seq long"
-        ).coalesce(1).write.json(f"{self.root}/_commits/batch={commit.batch}")
+        ).coalesce(1).write.mode("append").json(f"{self.root}/_commits/batch={commit.batch}")
         return commit

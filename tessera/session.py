@@ -75,8 +75,8 @@ def materialize(df: DataFrame) -> DataFrame:
     return kept
 
 
-def buckets_for(count: int, target_rows: int, max_buckets: int = 50_000) -> int:
+def buckets_for(count: int, target_rows: int) -> int:
     """Number of ordered buckets so each holds about ``target_rows`` rows."""
     if count <= 0:
         return 1
-    return max(1, min(max_buckets, math.ceil(count / target_rows)))
+    return math.ceil(count / target_rows)

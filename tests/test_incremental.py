@@ -51,3 +51,13 @@ def test_uncommitted_attempt_is_ignored_and_redone(spark, data_dir, out_dir):
     full = {r.seq: r for r in market.indicators(market.clean_prices(bars)).collect()}
     assert got.keys() == full.keys()
     assert all(values_equal(got[s]["30_day_moving_avg"], full[s]["30_day_moving_avg"]) for s in full)
+
+
+def test_a_stopped_commit_does_not_block_later_runs(spark, data_dir, out_dir):
+    bars = market.load_bars(spark, os.path.join(data_dir, "sf0.001"))
+    state = os.path.join(out_dir, "state")
+    os.makedirs(os.path.join(state, "_commits", "batch=0", "_temporary", "0"))
+    history = MarketHistory(spark, state)
+    assert history.indicators() is None
+    assert history.append(bars) is not None
+    assert history.indicators().count() == bars.count()

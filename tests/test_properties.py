@@ -210,3 +210,26 @@ def test_chunks_follow_row_counts_not_order_values(spark):
     got = {r.t: r.before for r in out.where("k is not null").collect()}
     assert got == {-(10**9): None, 0: -(10**9)} | {i: i - 1 for i in range(1, 3999)}
     assert out.count() == len(rows)
+
+
+def test_exact_quantile_of_very_many_large_groups(spark, monkeypatch):
+    from tessera.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "collect_bounded", lambda df: None)
+    rows = [(None, 5.0)] * 40 + [("a", 1.0)] * 30 + [("a", 2.0)] * 30 + [("b", float(i)) for i in range(51)] + [("c", 7.0), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.value_count, r.quantile) for r in exact_quantile(df, "v", 0.5, by=["g"]).collect()}
+    assert got == {None: (40, 5.0), "a": (60, 1.5), "b": (51, 25.0), "c": (1, 7.0)}
+
+
+@pytest.mark.parametrize("target_rows", [30, 400])
+def test_fill_buckets_follow_row_counts_not_order_values(spark, target_rows):
+    from tessera.operators.fill import fill_gaps, order_buckets
+
+    # One stray early value; gaps longer than a bucket.
+    rows = [(-(10**9), 0.5)] + [(i, float(i) if i % 1000 == 7 else None) for i in range(4000)]
+    df = spark.createDataFrame(rows, "t long, v double")
+    sizes = [r["count"] for r in df.groupBy(order_buckets(df, "t", target_rows)).count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 3 * target_rows
+    got = {r.t: r.v for r in fill_gaps(df, "t", target_rows=target_rows).collect()}
+    assert got == {-(10**9): 0.5} | {i: 0.5 if i < 7 else float((i - 7) // 1000 * 1000 + 7) for i in range(4000)}
