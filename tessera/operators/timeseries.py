@@ -32,17 +32,6 @@ def _key_present(keys: list[str]) -> Column:
     return cond
 
 
-def pct_change(c: Column | str, periods: int, w: WindowSpec) -> Column:
-    """``c / (c, periods rows earlier) - 1`` with the zero-division rule.
-
-    The guarded division refers to the lagged value several times; callers in
-    hot paths should put the lag in a column first (see ``with_lags``) so the
-    window function is evaluated once.
-    """
-    c = F.col(c) if isinstance(c, str) else c
-    return ratio_minus_one(c, F.lag(c, periods).over(w))
-
-
 def with_lags(d: DataFrame, c: str, periods: list[int], w: WindowSpec) -> DataFrame:
     """Add ``_lag{p}`` columns holding ``c`` from ``p`` rows earlier."""
     return d.withColumns({f"_lag{p}": F.lag(c, p).over(w) for p in periods})
