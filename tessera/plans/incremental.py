@@ -10,11 +10,16 @@ the stored history:
 * ``tails``: the last 30 cleaned lines of every index, enough for the longest
   frame (30-line volatility of 1-line returns).
 
-Every batch writes its cleaned lines, its indicator rows and the new state
-under ``batch=K/attempt=U`` and then a commit record naming that attempt.
+Every batch writes its lines as they came, its cleaned lines, its indicator rows
+and the new state under ``batch=K/attempt=U`` and then a commit record naming
+that attempt.
 Readers use committed attempts only, so a crashed run leaves nothing visible
-and the next run simply redoes the batch in a fresh attempt folder. Lines at
-or below the committed ``seq`` are ignored, so repeating a batch is a no-op.
+and the next run simply redoes the batch in a fresh attempt folder.
+
+Lines whose ``seq`` is already stored are ignored, so repeating a batch is a
+no-op. A line that arrives late (a ``seq`` below the newest one, but not stored)
+changes the fills and windows after it. The history is then computed afresh from
+the stored lines, and its commit takes the place of all earlier ones.
 """
 
 from __future__ import annotations
@@ -36,6 +41,8 @@ class Commit:
     batch: int
     attempt: str
     max_seq: int
+    #: This batch starts the history afresh; earlier ones no longer count.
+    restart: bool = False
 
 
 class MarketHistory:
@@ -47,15 +54,18 @@ class MarketHistory:
 
     # -- committed state ----------------------------------------------------------
     def commits(self) -> list[Commit]:
+        """The batches that make up the current history, oldest first."""
         try:
-            rows = self.spark.read.schema("attempt string, max_seq long, batch int").json(f"{self.root}/_commits").collect()
+            rows = self.spark.read.schema("attempt string, max_seq long, restart boolean, batch int").json(f"{self.root}/_commits").collect()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return []
             raise
-        return sorted(
-            (Commit(r["batch"], r["attempt"], r["max_seq"]) for r in rows), key=lambda c: c.batch
+        found = sorted(
+            (Commit(r["batch"], r["attempt"], r["max_seq"], bool(r["restart"])) for r in rows), key=lambda c: c.batch
         )
+        first = max((i for i, c in enumerate(found) if c.restart), default=0)
+        return found[first:]
 
     def _paths(self, table: str, commits: list[Commit]) -> list[str]:
         return [f"{self.root}/{table}/batch={c.batch}/attempt={c.attempt}" for c in commits]
@@ -70,12 +80,25 @@ class MarketHistory:
         """All committed indicator rows (one per export line)."""
         return self.read("indicators")
 
+    def _late(self, lines: DataFrame, commits: list[Commit]) -> DataFrame | None:
+        """Lines at or below the newest stored ``seq`` that were never stored, if any."""
+        older = lines.where(F.col("seq") <= F.lit(commits[-1].max_seq))
+        if not older.limit(1).collect():
+            return None
+        late = older.join(self.read("history", commits).select("seq"), "seq", "left_anti").select(*lines.columns)
+        return late if late.limit(1).collect() else None
+
     # -- one batch ------------------------------------------------------------------
     def append(self, lines: DataFrame) -> Commit | None:
         """Process new export lines; returns the new commit, or None if nothing was new."""
         commits = self.commits()
         last = commits[-1] if commits else None
+        batch = last.batch + 1 if last else 0
         new = lines if last is None else lines.where(F.col("seq") > F.lit(last.max_seq))
+        late = self._late(lines, commits) if last else None
+        if late is not None:
+            new = self.read("lines", commits).unionByName(late).unionByName(new)
+            last = None
         if not new.limit(1).collect():
             return None
         columns = lines.columns
@@ -108,14 +131,13 @@ class MarketHistory:
         ).select("_last.*")
         max_seq = filled.agg(F.max("seq")).collect()[0][0]
 
-        commit = Commit(batch=(last.batch + 1) if last else 0, attempt=uuid.uuid4().hex[:12],
-                        max_seq=int(max_seq))
-        for table, df in (("history", filled), ("indicators", measured), ("tails", tails),
+        commit = Commit(batch, uuid.uuid4().hex[:12], int(max_seq), restart=late is not None)
+        for table, df in (("lines", new), ("history", filled), ("indicators", measured), ("tails", tails),
                           ("carry", new_carry)):
             df.write.parquet(self._paths(table, [commit])[0])
         # The batch number comes back from the folder name when commits are read. A
         # run stopped before its record was complete may have left the folder behind.
         self.spark.createDataFrame(
-            [(commit.attempt, commit.max_seq)], "attempt string, max_seq long"
+            [(commit.attempt, commit.max_seq, commit.restart)], "attempt string, max_seq long, restart boolean"
         ).coalesce(1).write.mode("append").json(f"{self.root}/_commits/batch={commit.batch}")
         return commit

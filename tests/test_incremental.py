@@ -35,6 +35,23 @@ def test_three_batches_equal_full_run(spark, data_dir, out_dir):
     assert history_rows == bars.count()
 
 
+def test_late_lines_are_worked_in(spark, data_dir, out_dir):
+    bars = market.load_bars(spark, os.path.join(data_dir, "sf0.001"))
+    late = F.col("seq") % 7 == 3
+    low, high = bars.agg(F.percentile_approx("seq", [0.4, 0.7])).collect()[0][0]
+    history = MarketHistory(spark, os.path.join(out_dir, "state"))
+    history.append(bars.where((F.col("seq") < low) & ~late))
+    # Late lines together with new ones, then a usual batch, then a repeat.
+    assert history.append(bars.where(F.col("seq") < high)).restart
+    assert not history.append(bars.where(F.col("seq") >= high)).restart
+    assert history.append(bars) is None
+
+    got = {r.seq: r for r in history.indicators().collect()}
+    full = {r.seq: r for r in market.indicators(market.clean_prices(bars)).collect()}
+    assert history.indicators().count() == len(full) and got.keys() == full.keys()
+    assert all(values_equal(got[s][c], row[c]) for s, row in full.items() for c in row.__fields__)
+
+
 def test_uncommitted_attempt_is_ignored_and_redone(spark, data_dir, out_dir):
     bars = market.load_bars(spark, os.path.join(data_dir, "sf0.001"))
     median = bars.agg(F.percentile_approx("seq", 0.5)).collect()[0][0]
