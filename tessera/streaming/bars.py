@@ -1,85 +1,60 @@
 """Returns of the price export kept current while new export lines arrive.
 
-Lines of each index arrive in file order (ascending ``seq``). The stream is
-grouped by index and processed with ``applyInPandasWithState``: the state of
-an index is its last five closes, which is all a 1-line and a 5-line return
-need, so every micro-batch emits final returns for its own lines and nothing
-is recomputed. Lines without an index name pass through with null returns.
-The Parquet file sink and the checkpoint make a restart resume exactly.
+Lines of each index arrive in file order (ascending ``seq``). Next to the returns,
+every micro-batch stores the last five lines of each index, which is all that the
+next batch's 1-line and 5-line returns look back on. So a batch computes its own
+lines only, with the same windows as the batch job. Lines without an index name
+get null returns. A batch that was stored in full before a stop is left as it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-OUTPUT_SCHEMA = "seq long, index_name string, trade_date string, daily_return double, weekly_return double"
-STATE_SCHEMA = "closes array<double>"
-LOOKBACK = 5
-
-
-def _pct_change(num: np.ndarray, den: np.ndarray) -> np.ndarray:
-    """``num / den - 1`` with x/0 = +/-inf and 0/0 (or a gap) = missing."""
-    with np.errstate(divide="ignore", invalid="ignore"):
-        q = np.where(den == 0, np.sign(num) * np.inf, num / den)
-    q = np.where((den == 0) & (num == 0), np.nan, q)
-    return q - 1.0
 
+from tessera.operators.timeseries import with_market_measures
+from tessera.sources.csv import publish
+from tessera.streaming.feed import _run, _stored
 
-def _returns_for_index(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    lines = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    previous = list(state.get[0]) if state.exists else []
-    closes = np.array(previous + lines["close_px"].tolist(), dtype="float64")
-    offset = len(previous)
-    n = len(lines)
-    idx = np.arange(offset, offset + n)
-    daily = np.full(n, np.nan)
-    weekly = np.full(n, np.nan)
-    has1 = idx >= 1
-    has5 = idx >= LOOKBACK
-    daily[has1] = _pct_change(closes[idx[has1]], closes[idx[has1] - 1])
-    weekly[has5] = _pct_change(closes[idx[has5]], closes[idx[has5] - LOOKBACK])
-    state.update(([None if np.isnan(c) else float(c) for c in closes[-LOOKBACK:]],))
-    out = lines[["seq", "index_name", "trade_date"]].copy()
-    out["daily_return"] = daily
-    out["weekly_return"] = weekly
-    yield out
+MEASURES = ["daily_return", "weekly_return"]
+LOOKBACK = 5
 
 
-def bar_returns(stream: DataFrame) -> DataFrame:
-    """Streaming daily and weekly returns per index for a stream of export lines."""
-    lines = stream.select("seq", "index_name", "trade_date", F.col("close_px").cast("double"))
-    named = (
-        lines.where(F.col("index_name").isNotNull())
-        .groupBy("index_name")
-        .applyInPandasWithState(
-            _returns_for_index, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
+def append_bar_returns(batch: DataFrame, batch_id: int, out_path: str) -> None:
+    """Store the returns of a micro-batch and the lines that the next one looks back on."""
+    spark, path = batch.sparkSession, out_path.rstrip("/")
+    done = f"{path}/batch_id={batch_id}"
+    if _stored(spark, done) is not None:
+        return
+    lines = batch.select("seq", "index_name", "trade_date", F.col("close_px").cast("double"), F.lit(True).alias("is_new"))
+    earlier = _stored(spark, f"{path}/_last_lines/batch_id={batch_id - 1}", lines.schema)
+    known = lines if earlier is None else earlier.withColumn("is_new", F.lit(False)).unionByName(lines)
+    returns = (
+        with_market_measures(known, "index_name", ["seq", "is_new"], F.col("seq"), "close_px", MEASURES)
+        .where("is_new")
+        .select("seq", "index_name", "trade_date", *MEASURES)
     )
-    unnamed = lines.where(F.col("index_name").isNull()).select(
-        "seq", "index_name", "trade_date",
-        F.lit(None).cast("double").alias("daily_return"),
-        F.lit(None).cast("double").alias("weekly_return"),
+
+    newest = Window.partitionBy("index_name").orderBy(F.col("seq").desc(), F.col("is_new").desc())
+    last = (
+        known.where(F.col("index_name").isNotNull())
+        .withColumn("_age", F.row_number().over(newest))
+        .where(F.col("_age") <= LOOKBACK)
+        .drop("_age")
     )
-    return named.unionByName(unnamed)
+    publish(spark, f"{path}/_last_lines/batch_id={batch_id}", last.write.parquet)
+    publish(spark, done, returns.write.parquet)
 
 
 def start_bar_returns(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each line's returns to ``out_path`` (Parquet), exactly once."""
-    writer = (
-        bar_returns(stream).writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: append_bar_returns(batch, batch_id, out_path)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _run(writer, available_now)
+
+
+def read_bar_returns(spark: SparkSession, path: str) -> DataFrame:
+    """The returns that ``start_bar_returns`` has stored so far."""
+    return spark.read.parquet(path).select("seq", "index_name", "trade_date", *MEASURES)

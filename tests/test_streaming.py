@@ -134,7 +134,7 @@ def test_bar_returns_stream_equals_batch(spark, data_dir, out_dir):
         _stage(chunk, inp, 2 * phase)
         stream = spark.readStream.schema(bars.schema).option("maxFilesPerTrigger", 1).parquet(inp)
         _wait([bar_stream.start_bar_returns(stream, out, ckpt)])
-    got = spark.read.parquet(out)
+    got = bar_stream.read_bar_returns(spark, out)
     expected = market.indicators(bars, ["daily_return", "weekly_return"])
     diff = got.alias("g").join(expected.alias("e"), "seq", "full").where(
         ~F.col("g.daily_return").eqNullSafe(F.col("e.daily_return"))
