@@ -1,6 +1,7 @@
-"""Removal of lines that repeat an earlier line of the corpus, but for one word.
+"""Removal of lines that repeat an earlier line of the corpus, or all but one word of it.
 
-Lines are compared as word sequences. Two lines lie within one edit (a word
+Lines are compared as word sequences. Equal ones are grouped, whatever their
+length. Longer lines are also compared with those that differ in one word. Two lines lie within one edit (a word
 changed, added or left out) exactly if leaving out one word at the same place
 makes them equal, or leaving out one word of the longer gives the shorter. Each
 line therefore emits all its variants with one word left out, as hashed keys, and
@@ -21,17 +22,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.staging import staged
-from tessera.llm.words import Words, hash_bytes, line_offsets, mix, slices, text_bytes
+from tessera.llm.words import Words, hash_bytes, hash_words, line_offsets, mix, slices, text_bytes
 from tessera.session import read_table
 
-#: Shorter lines are left alone: headings, list items and replies repeat for good reason.
+#: Shorter lines go only if an equal one came before: with one word changed, they often match by chance.
 MIN_WORDS = 8
 
 
-def _lines(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
-    raw, offsets = text_bytes(batch.column("text"))
-    cuts, text, number = line_offsets(raw, offsets)
-    return hash_bytes(raw, cuts), text, number
+#: Lines that share a half are marked in a bitmap of this many bits. It has a fixed
+#: size (4 MB); a mark that other lines share costs time, never a repeat.
+MARK_BITS = 25
+
+
+def marked(lines: DataFrame) -> np.ndarray:
+    """A bitmap, in 64-bit pieces, of the first ``MARK_BITS`` bits of each hash in ``line``."""
+    mark = F.shiftrightunsigned("line", 64 - MARK_BITS)
+    bit = F.expr("shiftleft(1L, cast(mark % 64 as int))")
+    found = lines.select(mark.alias("mark")).groupBy(F.expr("cast(mark div 64 as int)").alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = np.zeros(1 << (MARK_BITS - 6), dtype=np.uint64)
+    out[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return out
+
+
+def _is_marked(marks: np.ndarray, line: np.ndarray) -> np.ndarray:
+    mark = line >> np.uint64(64 - MARK_BITS)
+    return (marks[mark >> np.uint64(6)] >> (mark & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def half_keys(words: Words, start: np.ndarray, stop: np.ndarray) -> list[np.ndarray]:
@@ -49,15 +64,16 @@ def half_keys(words: Words, start: np.ndarray, stop: np.ndarray) -> list[np.ndar
     return keys
 
 
-def _longs(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64) if values.dtype == np.uint64 else values.astype(np.int64), pa.int64())
+def _longs(values: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
+    return pa.array(values.view(np.int64) if values.dtype == np.uint64 else values.astype(np.int64), pa.int64(), mask=missing)
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id`` and ``gone``, the numbers of its lines that repeat an earlier one.
 
     Lines are ordered by ``doc_id``, then by place. Of equal lines the first is
-    considered; it goes too if a line within one edit of it appeared earlier.
+    considered; it goes too if a line within one edit of it appeared earlier, both
+    of ``min_words`` or more. Lines without a word stay.
     ``docs`` has a unique whole number ``doc_id`` and ``text``. Rows without
     ``doc_id`` have no place in that order and are left out.
     """
@@ -65,12 +81,16 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            words, text, number = _lines(batch)
-            long = np.flatnonzero(words.counts() >= min_words)
-            start, stop = words.first[long], words.first[long + 1]
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[text[long]]
-            columns = [words.runs(start, stop), ids, number[long], *half_keys(words, start, stop)]
-            yield pa.RecordBatch.from_arrays([_longs(c) for c in columns], names)
+            raw, offsets = text_bytes(batch.column("text"))
+            cuts, text, number = line_offsets(raw, offsets)
+            words = hash_bytes(raw, cuts)
+            written = np.flatnonzero(words.counts())
+            start, stop = words.first[written], words.first[written + 1]
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[text[written]]
+            columns = [_longs(c) for c in (words.runs(start, stop), ids, number[written])]
+            short = stop - start < min_words
+            halves = [_longs(k, short) for k in half_keys(words, start, stop)]
+            yield pa.RecordBatch.from_arrays([*columns, *halves], names)
 
     keys = ["key1", "key2", "key3", "key4"]
     names = ["line", "doc_id", "line_no", *keys]
@@ -81,36 +101,43 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         ),
         "lines-distinct",
     )
-    halves = distinct.select("line", F.posexplode(F.array(*keys)).alias("side", "key"))
-    common = halves.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a < b").select("key")
+    # Short lines have no keys.
+    halves = distinct.filter("key1 is not null").select("line", F.posexplode(F.array(*keys)).alias("side", "key"))
+    # No line has a key twice, so a key that occurs again is another line's.
+    common = halves.groupBy("key").count().filter("count > 1").select("key")
     # Which halves a line shares: 1 for the first, 2 for the last, 3 for both.
     near = halves.join(common, "key", "left_semi").groupBy("line").agg(F.bit_or(F.col("side") % 2 + 1).alias("sides"))
-    asked = (
-        distinct.join(near, "line").groupBy("first.doc_id").agg(F.collect_list(F.col("first.line_no") * 4 + F.col("sides")).alias("asked"))
-    )
+    asked = staged(distinct.join(near, "line").select("line", "first.doc_id", "first.line_no", "sides"), "lines-asked")
+    marks = docs.sparkSession.sparkContext.broadcast(marked(asked))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The marked lines as texts of their own, so that no whole document has to travel."""
+        for batch in slices(batches, "text"):
+            raw, offsets = text_bytes(batch.column("text"))
+            cuts, text, number = line_offsets(raw, offsets)
+            words = hash_bytes(raw, cuts)
+            line = words.runs(words.first[:-1], words.first[1:])
+            chosen = np.flatnonzero((words.counts() >= min_words) & _is_marked(marks.value, line))
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[text[chosen]]
+            own = pa.array([raw[a:b].tobytes() for a, b in zip(cuts[chosen], cuts[chosen + 1])], pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([*(_longs(c) for c in (line[chosen], ids, number[chosen])), own], ["line", "doc_id", "line_no", "text"])
 
     def vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each asked line as it is (place -1) and with each word left out that an edit may concern."""
         for batch in slices(batches, "text"):
-            words, text, number = _lines(batch)
-            offset = np.searchsorted(text, np.arange(batch.num_rows))
-            wanted = batch.column("asked").to_pylist()
-            sides = np.concatenate([np.array(x, dtype=np.int64) % 4 for x in wanted])
-            chosen = np.concatenate([offset[i] + np.array(x, dtype=np.int64) // 4 for i, x in enumerate(wanted)])
-            start, stop = words.first[chosen], words.first[chosen + 1]
+            words = hash_words(batch.column("text"))
+            sides, *known = (batch.column(c).to_numpy() for c in ("sides", "line", "doc_id", "line_no"))
+            start, stop = words.first[:-1], words.first[1:]
             of, place, variant = words.without_each(start, stop)
             size = (stop - start)[of]
             open_ = ((sides[of] & 1 > 0) & (place >= (size - 1) // 2)) | ((sides[of] & 2 > 0) & (place <= size // 2))
             of, place, variant = of[open_], place[open_], variant[open_]
-            whole = words.runs(start, stop)
-            of = np.concatenate([np.arange(len(chosen)), of])
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[text[chosen]]
-            columns = [
-                np.concatenate([whole, variant]), np.concatenate([np.full(len(chosen), -1), place]), whole[of], ids[of], number[chosen][of],
-            ]
+            of = np.concatenate([np.arange(len(start)), of])
+            columns = [np.concatenate([words.runs(start, stop), variant]), np.concatenate([np.full(len(start), -1), place]), *(k[of] for k in known)]
             yield pa.RecordBatch.from_arrays([_longs(c) for c in columns], ["variant", "place", "line", "doc_id", "line_no"])
 
-    variants = docs.join(asked, "doc_id").mapInArrow(vary, "variant long, place long, line long, doc_id long, line_no long")
+    picked = docs.mapInArrow(pick, "line long, doc_id long, line_no long, text string").join(asked, ["line", "doc_id", "line_no"])
+    variants = picked.mapInArrow(vary, "variant long, place long, line long, doc_id long, line_no long")
     variants = staged(variants.select("variant", "place", "line", F.struct("doc_id", "line_no").alias("first")), "line-variants")
     # Per variant and place its earliest line. A whole line meets every place, others only their own.
     earliest = variants.groupBy("variant", "place").agg(F.min("first").alias("earliest"), F.count("*").alias("lines"))

@@ -21,10 +21,10 @@ def by_definition(texts, min_words=8):
     for i in sorted(lines):
         for k, line in enumerate(lines[i]):
             words = tuple(line.encode().split())
-            if len(words) >= min_words:
+            if words:
                 first.setdefault(words, (i, k))
     by_half = {}
-    for w in first:
+    for w in (w for w in first if len(w) >= min_words):
         for n in (len(w), len(w) - 1):
             for key in ((n, 0, w[: n // 2]), (n, 1, w[len(w) - (n - n // 2) :])):
                 by_half.setdefault(key, []).append(w)
@@ -37,7 +37,7 @@ def by_definition(texts, min_words=8):
         kept = []
         for k, line in enumerate(lines[i]):
             words = tuple(line.encode().split())
-            if len(words) < min_words or (first[words] == (i, k) and words not in late):
+            if not words or (first[words] == (i, k) and words not in late):
                 kept.append(line)
         out[i] = (None if texts[i] is None else "\n".join(kept), len(lines[i]), len(lines[i]) - len(kept))
     return out
@@ -77,6 +77,12 @@ def test_lines_match_the_definition(spark):
     assert found(docs, min_words=2) == by_definition(dict(enumerate(texts)), 2)
 
 
+def test_short_lines_go_only_as_exact_repeats(spark):
+    rows = [(1, "All rights reserved.\n\nyes"), (2, "All  rights reserved.\nAll rights waived.\n\nyes\nno")]
+    got = found(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got == {1: (rows[0][1], 3, 0), 2: ("All rights waived.\n\nno", 5, 2)}
+
+
 def test_table_of_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     assert found(docs) == by_definition({r.doc_id: r.text for r in docs.collect()})
