@@ -28,9 +28,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near copies."""
-    found = shingle_join.similar_documents(docs).filter("component_id = doc_id").select("doc_id")
-    return docs.join(found, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of every group of near copies: that of the smallest ``doc_id``.
+
+    Ids may be missing or shared, so rows are told apart by a number of their own.
+    It is stored, as a second pass could number them otherwise.
+    """
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = shingle_join.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = (
+        groups.select(F.col("doc_id").alias("_row"), "component_id")
+        .join(rows.select("_row", "doc_id"), "_row")
+        .groupBy("component_id")
+        .agg(first.alias("_row"))
+    )
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,15 @@ def test_stages_pass_on_documents(spark, data_dir):
     assert mixed.dtypes == columns and mixed.filter("n_chars != length(text)").count() == 0
 
 
+def test_near_copies_with_missing_and_shared_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcde"]
+    a, b, c, d, e = texts
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, c), (7, d), (5, f"{c} more"), (None, e), (9, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [(None, a), (None, b), (5, f"{c} more"), (7, d), (9, e)]))
+
+
 def test_whole_run(spark, data_dir):
     out = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
     assert out.filter("n_tokens > 0").count() == out.count() > 50
