@@ -51,10 +51,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn texts into piece ids."""
+    """Turn texts into piece ids, and these back into the text that they stand for."""
     model = pieces.load_model(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
     encoded = pieces.encode_texts(docs.select("doc_id", "lang", "source", "text"), model).drop("text")
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    return pieces.decode_ids(encoded, model).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
@@ -62,7 +62,7 @@ STAGES = [
     ("line dedup", drop_repeated_lines),
     ("n-gram Jaccard join", drop_near_copies),
     ("mixing to target weights", mix_sources),
-    ("piece encoding", encode),
+    ("piece encoding and decoding", encode),
 ]
 
 

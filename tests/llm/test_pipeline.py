@@ -27,6 +27,12 @@ def test_near_copies_with_missing_and_shared_ids(spark):
     assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [(None, a), (None, b), (5, f"{c} more"), (7, d), (9, e)]))
 
 
+def test_ids_come_with_their_text(spark):
+    docs = spark.createDataFrame([(1, "en", "web", "Two  words,\nthen more."), (2, "en", "web", "")], "doc_id long, lang string, source string, text string")
+    out = {r.doc_id: (r.decoded, r.n_tokens > 0) for r in corpus_pipeline.encode(spark, docs, "").collect()}
+    assert out == {1: ("Two  words,\nthen more.", True), 2: ("", False)}
+
+
 def test_whole_run(spark, data_dir):
     out = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
     assert out.filter("n_tokens > 0").count() == out.count() > 50
