@@ -5,9 +5,10 @@ next. Adding up equal entries of all tasks merges the stripes, and one merged ta
 gives the count of every phrase (an entry), of every prefix (the total of its stripe,
 in which the place of an unwanted next word is null) and the most frequent extension.
 
-A phrase is no more frequent than any part of it. So words are counted first, then
-pairs of frequent words, and stripes are made of frequent pairs only. What is frequent
-is looked up in bitmaps of a fixed size. Two entries that share a bit only cost time.
+A phrase is no more frequent than any part of it. So words are counted first, then pairs
+of frequent words, and so on; stripes are made of what turned out frequent. For this,
+phrases are counted by hash and looked up in bitmaps of a fixed size. Phrases that share
+a hash or a bit only cost time: the stripes hold the words themselves.
 """
 
 from __future__ import annotations
@@ -127,13 +128,29 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return _batches(docs, scan, "lang string, word string, hash long, n long").groupBy("lang", "word", "hash").agg(F.sum("n").alias("n"))
 
 
-def _pairs(coded: Coded, common_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(whether each word is common, whether it and the next word of its piece are, hash of the two)."""
-    common = _marked(common_words, coded.hashes)[coded.number]
-    both = np.zeros(len(common), dtype=bool)
-    both[:-1] = common[:-1] & common[1:] & (coded.piece[:-1] == coded.piece[1:])
+def _common_windows(coded: Coded, marks: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Where phrases that may be frequent begin.
+
+    ``marks`` has a bitmap of the frequent phrases of each length from one word on.
+    Returns their places for each length, then the places and hashes of the phrases that
+    are a word longer and have frequent phrases at both ends.
+    """
+    total = len(coded.number)
     own = coded.hashes[coded.number]
-    return common, both, _phrase_hash(own, np.append(own[1:], np.uint64(0))) if len(own) else own
+    at, hashes, places = np.arange(total), own, []
+    for size, bitmap in enumerate(marks, 1):
+        found = _marked(bitmap, hashes)
+        at, hashes = at[found], hashes[found]
+        places.append(at)
+        common = np.zeros(total + 1, dtype=bool)
+        common[at] = True
+        longer = common[at + 1]
+        at, hashes = at[longer], hashes[longer]
+        inside = np.flatnonzero(at + size < total)
+        inside = inside[coded.piece[at[inside] + size] == coded.piece[at[inside]]]
+        at = at[inside]
+        hashes = _phrase_hash(hashes[inside], own[at + size])
+    return places, at, hashes
 
 
 def stripes(docs: DataFrame, counts: DataFrame, min_count: int, max_words: int) -> DataFrame:
@@ -145,26 +162,28 @@ def stripes(docs: DataFrame, counts: DataFrame, min_count: int, max_words: int)
     ``counts`` has the words and their ``n``.
     """
     context = docs.sparkSession.sparkContext
-    words = context.broadcast(_bitmap(counts.filter(F.col("n") >= min_count)))
+    marks = [context.broadcast(_bitmap(counts.filter(F.col("n") >= min_count)))]
 
-    def count_pairs(coded: Coded) -> Iterator[pa.RecordBatch]:
-        _, both, pair = _pairs(coded, words.value)
-        hashes, n = np.unique(pair[both], return_counts=True)
+    def count_longer(coded: Coded) -> Iterator[pa.RecordBatch]:
+        hashes, n = np.unique(_common_windows(coded, [mark.value for mark in known])[2], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
 
-    pairs = _batches(docs, count_pairs, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    common_pairs = context.broadcast(_bitmap(pairs.filter(F.col("n") >= min_count)))
+    for _ in range(1, max_words):
+        known = list(marks)
+        longer = _batches(docs, count_longer, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+        marks.append(context.broadcast(_bitmap(longer.filter(F.col("n") >= min_count))))
 
     def count_next(coded: Coded) -> Iterator[pa.RecordBatch]:
-        common, both, pair = _pairs(coded, words.value)
-        both &= _marked(common_pairs.value, pair)
+        places, _, _ = _common_windows(coded, [mark.value for mark in marks])
         size = len(coded.word) + 1
-        at = np.flatnonzero(common)
-        prefix, spelled = coded.number[at], coded.words.take(pa.array(coded.word)).cast(pa.string())
-        lang, names = coded.lang, spelled
-        for words_in_prefix in range(1, max_words):
-            last = at + words_in_prefix - 1
-            follows = np.where(both[last], coded.number[np.minimum(last + 1, len(both) - 1)] + 1, 0)
+        spelled = coded.words.take(pa.array(coded.word)).cast(pa.string())
+        at, prefix, lang, names = places[0], coded.number[places[0]], coded.lang, spelled
+        for words_in_prefix, longer in enumerate(places[1:], 1):
+            extended = np.zeros(len(coded.number), dtype=bool)
+            extended[longer] = True
+            extended = extended[at]
+            follows = np.zeros(len(at), dtype=np.int64)
+            follows[extended] = coded.number[at[extended] + words_in_prefix] + 1
             entry, n = np.unique(prefix * size + follows, return_counts=True)
             of, then = np.divmod(entry, size)
             # Entries are sorted by prefix, so each stripe is a run of them.
@@ -174,13 +193,11 @@ def stripes(docs: DataFrame, counts: DataFrame, min_count: int, max_words: int)
             lists = [pa.ListArray.from_arrays(ends, values) for values in (next_words, pa.array(n))]
             yield pa.RecordBatch.from_arrays([coded.langs.take(pa.array(lang[own])), names.take(pa.array(own)), *lists], ["lang", "prefix", "next", "n"])
 
-            # The extended phrases are the next round's prefixes.
-            longer = follows > 0
-            at, extended = at[longer], (prefix * size + follows)[longer]
-            entry, prefix = np.unique(extended, return_inverse=True)
+            # The extended phrases are the next length's prefixes.
+            entry, prefix = np.unique((prefix * size + follows)[extended], return_inverse=True)
             of, then = np.divmod(entry, size)
+            at, lang = at[extended], lang[of]
             names = pc.binary_join_element_wise(names.take(pa.array(of)), spelled.take(pa.array(then - 1)), " ")
-            lang = lang[of]
 
     made = _batches(docs, count_next, "lang string, prefix string, next array<string>, n array<long>")
     entries = made.select("lang", "prefix", F.inline(F.arrays_zip("next", "n")))
