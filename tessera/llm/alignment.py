@@ -17,6 +17,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,11 @@ from tessera.llm.words import ragged, slices, text_bytes
 from tessera.session import read_table
 
 #: Bytes of text in a chunk; a longer document is a chunk of its own.
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 21
 #: Tokens that one lane of the lockstep walk holds, about; longer documents take several.
-LANE_TOKENS = 2048
+LANE_TOKENS = 512
 #: Links that are written out at once.
-LINK_SLICE = 1 << 22
+LINK_SLICE = 1 << 20
 
 
 @dataclass
@@ -156,30 +157,30 @@ def _kept(ids: np.ndarray, counts: np.ndarray, keep: np.ndarray) -> tuple[np.nda
     return ids[np.repeat(keep, counts)], np.where(keep, counts, 0)
 
 
+@lru_cache(maxsize=4)
+def _written(ids: int) -> np.ndarray:
+    """Every id in decimal, followed by each of the three signs."""
+    return np.array([b"%d%c" % (i, sign) for i in range(ids) for sign in b",|;"], dtype=object)
+
+
 def group_digests(groups: Groups, doc: np.ndarray, a_ids: np.ndarray, b_ids: np.ndarray, n_docs: int) -> list[str]:
     """SHA-256 of each document's groups, written as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
-    n_a, n_b = groups.a_to - groups.a_from, groups.b_to - groups.b_from
-    sizes = np.stack([n_a, n_b], axis=1).ravel()
+    out = [""] * n_docs
+    if not len(doc):
+        return out
+    sizes = np.stack([groups.a_to - groups.a_from, groups.b_to - groups.b_from], axis=1).ravel()
     side_from = np.stack([groups.a_from, groups.b_from + len(a_ids)], axis=1).ravel()
-    ids = np.concatenate([a_ids, b_ids])[ragged(side_from, sizes)]
-    signs = np.full(len(ids), ord(","), dtype=np.uint8)
+    sign = np.zeros(len(a_ids) + len(b_ids), dtype=np.int64)
     ends = np.cumsum(sizes)
-    signs[ends[0::2] - 1] = ord("|")
-    signs[ends[1::2] - 1] = ord(";")
-    # Digits of every id, then the sign after it.
-    known, place = np.unique(ids, return_inverse=True)
-    texts = [str(i).encode() + b"," for i in known.tolist()]
-    length = np.array([len(text) for text in texts], dtype=np.int64)
-    start = np.cumsum(length) - length
-    written = np.frombuffer(b"".join(texts), dtype=np.uint8)[ragged(start[place], length[place])]
-    token_ends = np.cumsum(length[place])
-    written[token_ends - 1] = signs
-    out = [""] * n_docs
-    if len(doc):
-        first = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
-        stops = token_ends[ends[1::2][np.append(first[1:], len(doc)) - 1] - 1]
-        for i, a, b in zip(doc[first].tolist(), np.append(0, stops[:-1]).tolist(), stops.tolist()):
-            out[i] = hashlib.sha256(written[a : b - 1]).hexdigest()
+    sign[ends[0::2] - 1] = 1
+    sign[ends[1::2] - 1] = 2
+    both = np.concatenate([a_ids, b_ids])
+    # A round number, so that the table is made once.
+    text = _written(1 << int(both.max()).bit_length())[both[ragged(side_from, sizes)] * 3 + sign]
+    first = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
+    stops = ends[1::2][np.append(first[1:], len(doc)) - 1]
+    for i, a, b in zip(doc[first].tolist(), np.append(0, stops[:-1]).tolist(), stops.tolist()):
+        out[i] = hashlib.sha256(b"".join(text[a:b].tolist())[:-1]).hexdigest()
     return out
 
 
