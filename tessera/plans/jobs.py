@@ -29,6 +29,8 @@ from tessera.sources.csv import write_csv, write_lines
 
 @dataclass
 class JobResult:
+    """How a run ended; ``outputs`` names the folder of each result that it published."""
+
     passed: bool
     report_lines: list[str]
     outputs: dict[str, str] = field(default_factory=dict)
@@ -74,9 +76,7 @@ def run_market_job(
         outputs = {}
 
         def put(name: str, df: DataFrame, order_by=None):
-            path = f"{out_dir.rstrip('/')}/{name}"
-            write_csv(df, path, order_by)
-            outputs[name] = path
+            outputs[name] = write_csv(df, f"{out_dir.rstrip('/')}/{name}", order_by)
 
         put("cleaned_prices", cleaned, ["seq"])
         measured = _checkpoint(market.indicators(cleaned).orderBy("seq"))
@@ -88,9 +88,7 @@ def run_market_job(
 
         checks = market.market_checks(cleaned.columns)
         verdict = decide(validation_report(cleaned, checks), checks, MARKET_PASS_MESSAGE)
-        report_path = f"{out_dir.rstrip('/')}/validation"
-        write_lines(spark, verdict.lines, report_path)
-        outputs["validation"] = report_path
+        outputs["validation"] = write_lines(spark, verdict.lines, f"{out_dir.rstrip('/')}/validation")
         if verdict.passed:
             joined = market.join_on_keys(
                 [tables["daily"], tables["weekly"], tables["volatility"], tables["averages"]],
@@ -120,17 +118,11 @@ def run_country_job(
             rows = _checkpoint(country.strict_rows(areas))
             checks = country.strict_checks(rows)
         outputs = {}
-        cleaned_path = f"{out_dir.rstrip('/')}/cleaned"
-        write_csv(rows, cleaned_path, ["seq"])
-        outputs["cleaned"] = cleaned_path
+        outputs["cleaned"] = write_csv(rows, f"{out_dir.rstrip('/')}/cleaned", ["seq"])
         verdict = decide(validation_report(rows, checks), checks, COUNTRY_PASS_MESSAGE)
-        report_path = f"{out_dir.rstrip('/')}/validation"
-        write_lines(spark, verdict.lines, report_path)
-        outputs["validation"] = report_path
+        outputs["validation"] = write_lines(spark, verdict.lines, f"{out_dir.rstrip('/')}/validation")
         if verdict.passed:
-            summary_path = f"{out_dir.rstrip('/')}/summary"
-            write_csv(country.summary(rows).coalesce(1), summary_path)
-            outputs["summary"] = summary_path
+            outputs["summary"] = write_csv(country.summary(rows).coalesce(1), f"{out_dir.rstrip('/')}/summary")
         return JobResult(verdict.passed, verdict.lines, outputs)
 
     return with_retry(run, retries, retry_delay_seconds)
@@ -148,14 +140,10 @@ def run_tick_indicators_job(spark: SparkSession, feed: DataFrame, out_dir: str,
         bars = _checkpoint(ticks.daily_bars(ticks.dedup_ticks(feed)))
         outputs = {}
         for name, df in (("daily_bars", bars), ("indicators", ticks.bar_indicators(bars))):
-            path = f"{out_dir.rstrip('/')}/{name}"
-            write_csv(df, path, ["symbol", "trade_date"])
-            outputs[name] = path
+            outputs[name] = write_csv(df, f"{out_dir.rstrip('/')}/{name}", ["symbol", "trade_date"])
         checks = ticks.bar_checks()
         verdict = decide(validation_report(bars, checks), checks, MARKET_PASS_MESSAGE)
-        report_path = f"{out_dir.rstrip('/')}/validation"
-        write_lines(spark, verdict.lines, report_path)
-        outputs["validation"] = report_path
+        outputs["validation"] = write_lines(spark, verdict.lines, f"{out_dir.rstrip('/')}/validation")
         return JobResult(verdict.passed, verdict.lines, outputs)
 
     return with_retry(run, retries, retry_delay_seconds)

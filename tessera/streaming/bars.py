@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.timeseries import with_market_measures
-from tessera.sources.csv import publish
+from tessera.sources.publishing import batch_stored, publish_batch
 from tessera.streaming.feed import _run, _stored
 
 MEASURES = ["daily_return", "weekly_return"]
@@ -24,8 +24,7 @@ LOOKBACK = 5
 def append_bar_returns(batch: DataFrame, batch_id: int, out_path: str) -> None:
     """Store the returns of a micro-batch and the lines that the next one looks back on."""
     spark, path = batch.sparkSession, out_path.rstrip("/")
-    done = f"{path}/batch_id={batch_id}"
-    if _stored(spark, done) is not None:
+    if batch_stored(spark, path, batch_id):
         return
     lines = batch.select("seq", "index_name", "trade_date", F.col("close_px").cast("double"), F.lit(True).alias("is_new"))
     earlier = _stored(spark, f"{path}/_last_lines/batch_id={batch_id - 1}", lines.schema)
@@ -43,8 +42,8 @@ def append_bar_returns(batch: DataFrame, batch_id: int, out_path: str) -> None:
         .where(F.col("_age") <= LOOKBACK)
         .drop("_age")
     )
-    publish(spark, f"{path}/_last_lines/batch_id={batch_id}", last.write.parquet)
-    publish(spark, done, returns.write.parquet)
+    publish_batch(spark, f"{path}/_last_lines", batch_id, last.write.parquet)
+    publish_batch(spark, path, batch_id, returns.write.parquet)
 
 
 def start_bar_returns(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
