@@ -89,6 +89,8 @@ def fill_gaps(
     bucket: Column | str | None = None,
     target_rows: int = DEFAULT_BUCKET_ROWS,
     order_value: Column | None = None,
+    edges_from: DataFrame | None = None,
+    own: bool = True,
 ) -> DataFrame:
     """Replace each null with the nearest earlier (or later) non-null value.
 
@@ -101,7 +103,11 @@ def fill_gaps(
     expression, non-decreasing in the order, that splits the work; by default
     it is derived from ``order_value`` (a numeric expression non-decreasing in
     the order; the first order column if not given), and ``ONE_BUCKET``
-    skips splitting (for inputs known to be small).
+    skips splitting (for inputs known to be small). ``edges_from`` is an optional
+    cheaper DataFrame with the same values per key and place, such as the input before
+    repeated rows were removed; bucket limits and carried values come from it. With
+    ``own=False`` a row's own value is passed over: every row gets the nearest
+    value of another row.
     """
     if direction not in ("forward", "backward"):
         raise ValueError("direction must be 'forward' or 'backward'")
@@ -118,7 +124,7 @@ def fill_gaps(
         bucket = None
     elif bucket is None:
         value = order_value if order_value is not None else F.col(order_by[0])
-        bucket = order_buckets(df, value, target_rows)
+        bucket = order_buckets(edges_from if edges_from is not None else df, value, target_rows)
 
     ordering = [F.col(c).asc() if forward else F.col(c).desc() for c in order_by]
     filled = {c: f"_fill_{i}" for i, c in enumerate(columns)}
@@ -126,7 +132,7 @@ def fill_gaps(
 
     w_local = (
         Window.partitionBy(*keys, _B).orderBy(*ordering)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow if own else -1)
     )
     local = df.withColumn(_B, bucket if bucket is not None else F.lit(0).cast("long")).select(
         "*", *[F.last(c, ignorenulls=True).over(w_local).alias(filled[c]) for c in columns]
@@ -138,7 +144,7 @@ def fill_gaps(
     else:
         pick = F.max_by if forward else F.min_by
         place = F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
-        edge = df.withColumn(_B, bucket).groupBy(*keys, _B).agg(
+        edge = (edges_from if edges_from is not None else df).withColumn(_B, bucket).groupBy(*keys, _B).agg(
             *[pick(F.col(c), F.when(F.col(c).isNotNull(), place)).alias(filled[c]) for c in columns]
         )
         w_carry = (

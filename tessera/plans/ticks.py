@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.arith import safe_divide
-from tessera.operators.fill import fill_gaps
+from tessera.operators.fill import DEFAULT_BUCKET_ROWS, ONE_BUCKET, fill_gaps, order_buckets
 from tessera.operators.quality import (
     duplicate_key_check,
     missing_check,
@@ -192,9 +192,35 @@ def tick_forward_fill_price(spark: SparkSession, root: str) -> DataFrame:
     price into the next. Buckets are cut from the whole feed's time range, so
     a hot symbol is spread over as many tasks as its share of the feed needs.
     """
-    ticks = dedup_ticks(load_ticks(spark, root).select("tick_id", "symbol", "event_time", "price"))
-    return fill_gaps(ticks, TRADE_ORDER, ["price"], partition_by=["symbol"],
-                     order_value=F.unix_micros("event_time"))
+    feed = load_ticks(spark, root).select("tick_id", "symbol", "event_time", "price")
+    return fill_gaps(dedup_ticks(feed), TRADE_ORDER, ["price"], partition_by=["symbol"],
+                     order_value=F.unix_micros("event_time"), edges_from=feed)
+
+
+def bad_prints(feed: DataFrame, tolerance: float = 0.1, target_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Trades priced at zero or below, or out of line with both trades around them.
+
+    ``previous_price`` and ``next_price`` are the symbol's nearest prices above zero in
+    trade-time order, however far away. Out of line means more than ``tolerance`` above
+    the higher or below the lower one, so a lasting move to a new level is no bad print.
+    """
+    ticks = feed.select("tick_id", "symbol", "event_time", "price")
+    sound = F.when(F.col("price") > 0, F.col("price"))
+    beside = ticks.withColumns({"previous_price": sound, "next_price": sound})
+    time = F.unix_micros("event_time")
+    bucket = order_buckets(beside, time, target_rows)
+    found = dedup_ticks(beside)
+    for column, direction in (("previous_price", "forward"), ("next_price", "backward")):
+        found = fill_gaps(found, TRADE_ORDER, [column], ["symbol"], direction, bucket if bucket is not None else ONE_BUCKET, edges_from=beside, own=False)
+    both = F.col("previous_price").isNotNull() & F.col("next_price").isNotNull()
+    high = F.col("price") > F.greatest("previous_price", "next_price") * (1 + tolerance)
+    low = F.col("price") < F.least("previous_price", "next_price") * (1 - tolerance)
+    return found.where((F.col("price") <= 0) | (both & (high | low)))
+
+
+def tick_bad_prints(spark: SparkSession, root: str) -> DataFrame:
+    """Single trades that would spoil bars, returns and volatility."""
+    return bad_prints(load_ticks(spark, root))
 
 
 def bar_checks() -> list:
