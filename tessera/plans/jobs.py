@@ -15,6 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators.quality import (
     COUNTRY_PASS_MESSAGE,
@@ -100,6 +101,39 @@ def run_market_job(
     return with_retry(run, retries, retry_delay_seconds)
 
 
+def run_market_quarantine(
+    spark: SparkSession, judged: DataFrame, out_dir: str, retries: int = 1, retry_delay_seconds: float = 0.0
+) -> tuple[DataFrame, JobResult]:
+    """Write the outputs of the quarantine job from its judged lines; returns these, stored, and the result.
+
+    Outputs: ``quarantined_lines`` (as they came, with their status), ``released_prices``
+    (filled), ``validation`` (text) and, when the released prices pass every check,
+    ``released_indicators``.
+    """
+    stored = []
+
+    def run() -> JobResult:
+        lines = _checkpoint(judged)
+        stored[:] = [lines]
+        added = {"status", *market.MARKET_MEASURES, *(f"filled_{c}" for c in market.PRICE_COLUMNS)}
+        base, order = f"{out_dir.rstrip('/')}/", [market.ORDER]
+        out = lines.where(F.col("status") != "released").select(*[c for c in lines.columns if c not in added], "status")
+        outputs = {"quarantined_lines": write_csv(out, base + "quarantined_lines", order)}
+        released = lines.where(F.col("status") == "released")
+        prices = released.select(market.ORDER, *market.KEYS, *(F.col(f"filled_{c}").alias(c) for c in market.PRICE_COLUMNS))
+        outputs["released_prices"] = write_csv(prices, base + "released_prices", order)
+        checks = market.market_checks(prices.columns)
+        verdict = decide(validation_report(prices, checks), checks, MARKET_PASS_MESSAGE)
+        outputs["validation"] = write_lines(spark, verdict.lines, base + "validation")
+        if verdict.passed:
+            measures = released.select(market.ORDER, *market.KEYS, *market.MARKET_MEASURES)
+            outputs["released_indicators"] = write_csv(measures, base + "released_indicators", order)
+        return JobResult(verdict.passed, verdict.lines, outputs)
+
+    result = with_retry(run, retries, retry_delay_seconds)
+    return stored[0], result
+
+
 def run_country_job(
     spark: SparkSession, areas: DataFrame, out_dir: str, repair: bool = True, retries: int = 1, retry_delay_seconds: float = 0.0,
 ) -> JobResult:

@@ -1,6 +1,6 @@
-"""How indices did: monthly track records and how their daily returns move together.
+"""How indices did: monthly records, how their returns move together, and the state of the market.
 
-Both start from the corrected export: of all lines with a name, a date and a close
+All start from the corrected export: of all lines with a name, a date and a close
 above zero, the last one per index and date. Dates are text and sort as text.
 """
 
@@ -10,9 +10,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tessera.operators.windows import keyed_window
 from tessera.plans.market import KEYS, ORDER, load_bars
 from tessera.session import materialize
 
@@ -139,3 +140,43 @@ def return_correlations(closes: DataFrame, min_common: int = MIN_COMMON_DATES, b
 def index_return_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of daily returns between every two indices."""
     return return_correlations(session_closes(load_bars(spark, root)))
+
+
+def market_breadth(closes: DataFrame, lookback: int = 250) -> DataFrame:
+    """Per date: rising and falling indices, new highs and lows over ``lookback`` sessions, and a composite.
+
+    The composite starts at 100 and grows by each date's mean return over all indices.
+    """
+    # A new high or low needs a full lookback; one row per date and index enters the sums.
+    day = F.regexp_replace("trade_date", "-", "").try_cast("long")
+
+    def compare(rows: DataFrame, series: WindowSpec) -> DataFrame:
+        before = series.rowsBetween(-lookback, -1)
+        return rows.withColumns(
+            {
+                "previous": F.lag("close_px").over(series),
+                "sessions": F.count("close_px").over(before),
+                "high": F.max("close_px").over(before),
+                "low": F.min("close_px").over(before),
+            }
+        )
+
+    compared = keyed_window(closes, ["index_name"], ["trade_date"], day, lookback, compare)
+    full = F.col("sessions") == lookback
+    dates = compared.groupBy("trade_date").agg(
+        F.count("*").alias("indices"),
+        F.count_if(F.col("close_px") > F.col("previous")).alias("advancing"),
+        F.count_if(F.col("close_px") < F.col("previous")).alias("declining"),
+        F.count_if(full & (F.col("close_px") > F.col("high"))).alias("new_highs"),
+        F.count_if(full & (F.col("close_px") < F.col("low"))).alias("new_lows"),
+        F.avg(F.col("close_px") / F.col("previous") - 1).alias("mean_return"),
+    )
+    # One row per date is left, so a window over all of them is small.
+    so_far = Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    growth = F.sum(F.log1p(F.coalesce("mean_return", F.lit(0.0)))).over(so_far)
+    return dates.withColumn("composite", 100 * F.exp(growth))
+
+
+def market_breadth_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily state of the whole market."""
+    return market_breadth(session_closes(load_bars(spark, root)))

@@ -4,6 +4,7 @@ and bounded collection of small results."""
 from __future__ import annotations
 
 import math
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -43,15 +44,20 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
 
     The folder comes from ``spark.checkpoint.dir`` (or the SparkContext's
     checkpoint directory). Jobs that need to cut lineage or stage output write
-    here, never to a machine-local temporary folder.
+    here, never to a machine-local temporary folder. Only a session that runs in one
+    local process may leave the setting unset; it then gets a temporary folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        base = tempfile.mkdtemp(prefix="tessera-")
+        spark.conf.set("spark.checkpoint.dir", base)
     return f"{base.rstrip('/')}/tessera-{purpose}-{uuid.uuid4().hex[:12]}"
 
 

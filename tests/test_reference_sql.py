@@ -7,10 +7,10 @@ import os
 import pytest
 
 from compare import compare
-from tessera.plans import country, market, performance, reference_sql, reference_sql_names, ticks
+from tessera.plans import country, country_reports, market, performance, quarantine, reference_sql, reference_sql_names, ticks
 
 QUERIES = {}
-for module in (market, country, ticks, performance):
+for module in (market, country, ticks, performance, quarantine, country_reports):
     for name in reference_sql_names():
         if hasattr(module, name):
             QUERIES[name] = getattr(module, name)
@@ -34,6 +34,7 @@ ODD_QUERIES = [
     "country_summary_by_region", "gdp_per_capita_p99_by_year", "area_duplicate_rows",
     "area_year_conflicts", "tick_daily_bars", "tick_returns", "tick_forward_fill_price",
     "tick_validation_report", "index_monthly_performance", "index_return_correlation", "tick_bad_prints",
+    "market_quarantine_job", "country_growth_job", "living_conditions_report", "market_breadth_report",
 ]
 
 
