@@ -69,15 +69,16 @@ def _longs(values: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id`` and ``gone``, the numbers of its lines that repeat an earlier one.
+    """``doc_id``, ``text_hash`` and ``gone``, the numbers of its lines that repeat an earlier one.
 
-    Lines are ordered by ``doc_id``, then by place. Of equal lines the first is
+    Lines are ordered by ``doc_id``, then by place. Rows that share a ``doc_id`` are told
+    apart and ordered by the hash of their text; those that share both stay alike. Of equal lines the first is
     considered; it goes too if a line within one edit of it appeared earlier, both
     of ``min_words`` or more. Lines without a word stay.
-    ``docs`` has a unique whole number ``doc_id`` and ``text``. Rows without
-    ``doc_id`` have no place in that order and are left out.
+    ``docs`` has a whole number ``doc_id`` and ``text``. Rows without ``doc_id`` have no
+    place in that order and are left out.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text").filter("doc_id is not null")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -86,18 +87,19 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             words = hash_bytes(raw, cuts)
             written = np.flatnonzero(words.counts())
             start, stop = words.first[written], words.first[written + 1]
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[text[written]]
-            columns = [_longs(c) for c in (words.runs(start, stop), ids, number[written])]
+            own = [batch.column(c).to_numpy(zero_copy_only=False)[text[written]] for c in ("doc_id", "text_hash")]
+            columns = [_longs(c) for c in (words.runs(start, stop), *own, number[written])]
             short = stop - start < min_words
             halves = [_longs(k, short) for k in half_keys(words, start, stop)]
             yield pa.RecordBatch.from_arrays([*columns, *halves], names)
 
     keys = ["key1", "key2", "key3", "key4"]
-    names = ["line", "doc_id", "line_no", *keys]
+    place = ["doc_id", "text_hash", "line_no"]
+    names = ["line", *place, *keys]
     lines = staged(docs.mapInArrow(scan, ", ".join(f"{c} long" for c in names)), "lines")
     distinct = staged(
         lines.groupBy("line").agg(
-            F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("times"), *(F.any_value(k).alias(k) for k in keys)
+            F.min(F.struct(*place)).alias("first"), F.count("*").alias("times"), *(F.any_value(k).alias(k) for k in keys)
         ),
         "lines-distinct",
     )
@@ -107,7 +109,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     common = halves.groupBy("key").count().filter("count > 1").select("key")
     # Which halves a line shares: 1 for the first, 2 for the last, 3 for both.
     near = halves.join(common, "key", "left_semi").groupBy("line").agg(F.bit_or(F.col("side") % 2 + 1).alias("sides"))
-    asked = staged(distinct.join(near, "line").select("line", "first.doc_id", "first.line_no", "sides"), "lines-asked")
+    asked = staged(distinct.join(near, "line").select("line", "first.*", "sides"), "lines-asked")
     marks = docs.sparkSession.sparkContext.broadcast(marked(asked))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,27 +120,27 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             words = hash_bytes(raw, cuts)
             line = words.runs(words.first[:-1], words.first[1:])
             chosen = np.flatnonzero((words.counts() >= min_words) & _is_marked(marks.value, line))
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[text[chosen]]
+            ids = [batch.column(c).to_numpy(zero_copy_only=False)[text[chosen]] for c in ("doc_id", "text_hash")]
             own = pa.array([raw[a:b].tobytes() for a, b in zip(cuts[chosen], cuts[chosen + 1])], pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([*(_longs(c) for c in (line[chosen], ids, number[chosen])), own], ["line", "doc_id", "line_no", "text"])
+            yield pa.RecordBatch.from_arrays([*(_longs(c) for c in (line[chosen], *ids, number[chosen])), own], ["line", *place, "text"])
 
     def vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each asked line as it is (place -1) and with each word left out that an edit may concern."""
         for batch in slices(batches, "text"):
             words = hash_words(batch.column("text"))
-            sides, *known = (batch.column(c).to_numpy() for c in ("sides", "line", "doc_id", "line_no"))
+            sides, *known = (batch.column(c).to_numpy() for c in ("sides", "line", *place))
             start, stop = words.first[:-1], words.first[1:]
-            of, place, variant = words.without_each(start, stop)
+            of, out, variant = words.without_each(start, stop)
             size = (stop - start)[of]
-            open_ = ((sides[of] & 1 > 0) & (place >= (size - 1) // 2)) | ((sides[of] & 2 > 0) & (place <= size // 2))
-            of, place, variant = of[open_], place[open_], variant[open_]
+            open_ = ((sides[of] & 1 > 0) & (out >= (size - 1) // 2)) | ((sides[of] & 2 > 0) & (out <= size // 2))
+            of, out, variant = of[open_], out[open_], variant[open_]
             of = np.concatenate([np.arange(len(start)), of])
-            columns = [np.concatenate([words.runs(start, stop), variant]), np.concatenate([np.full(len(start), -1), place]), *(k[of] for k in known)]
-            yield pa.RecordBatch.from_arrays([_longs(c) for c in columns], ["variant", "place", "line", "doc_id", "line_no"])
+            columns = [np.concatenate([words.runs(start, stop), variant]), np.concatenate([np.full(len(start), -1), out]), *(k[of] for k in known)]
+            yield pa.RecordBatch.from_arrays([_longs(c) for c in columns], ["variant", "place", "line", *place])
 
-    picked = docs.mapInArrow(pick, "line long, doc_id long, line_no long, text string").join(asked, ["line", "doc_id", "line_no"])
-    variants = picked.mapInArrow(vary, "variant long, place long, line long, doc_id long, line_no long")
-    variants = staged(variants.select("variant", "place", "line", F.struct("doc_id", "line_no").alias("first")), "line-variants")
+    picked = docs.mapInArrow(pick, "line long, doc_id long, text_hash long, line_no long, text string").join(asked, ["line", *place])
+    variants = picked.mapInArrow(vary, "variant long, place long, line long, doc_id long, text_hash long, line_no long")
+    variants = staged(variants.select("variant", "place", "line", F.struct(*place).alias("first")), "line-variants")
     # Per variant and place its earliest line. A whole line meets every place, others only their own.
     earliest = variants.groupBy("variant", "place").agg(F.min("first").alias("earliest"), F.count("*").alias("lines"))
     meets = earliest.groupBy("variant").agg(
@@ -158,10 +160,10 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
     gone = distinct.select("line", "first", "times").join(late, "line", "left").filter("times > 1 or late").drop("times")
     return (
-        lines.select("line", "doc_id", "line_no")
+        lines.select("line", *place)
         .join(gone, "line")
-        .filter(F.col("late").isNotNull() | (F.struct("doc_id", "line_no") != F.col("first")))
-        .groupBy("doc_id")
+        .filter(F.col("late").isNotNull() | (F.struct(*place) != F.col("first")))
+        .groupBy("doc_id", "text_hash")
         .agg(F.collect_set(F.col("line_no").cast("int")).alias("gone"))
     )
 
@@ -170,27 +172,29 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     """``docs`` with ``text`` freed of repeated lines, and ``n_lines`` and ``n_removed``.
 
     Columns of the last two names are replaced. Texts without such lines, null ones
-    (no lines) and those without ``doc_id`` stay as they are. Rows that share a
-    ``doc_id`` lose the same line numbers.
+    (no lines) and those without ``doc_id`` stay as they are.
     """
     held = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    gone = repeated_lines(docs, min_words).select(F.col("doc_id"), F.col("gone").alias("_gone"))
+    # Names of our own that no column has.
+    mark = "_" * max(map(len, held))
+    gone_lines, of_id, of_text = (mark + name for name in ("gone", "id", "text"))
+    gone = repeated_lines(docs, min_words).toDF(of_id, of_text, gone_lines)
     lines = F.split("text", "\n", -1)
     kept = F.get(
         F.transform(
             F.array(lines),
             lambda x: F.array_join(
-                F.transform(F.array_except(F.sequence(F.lit(0), F.size(x) - 1), "_gone"), lambda i: F.get(x, i)), "\n"
+                F.transform(F.array_except(F.sequence(F.lit(0), F.size(x) - 1), gone_lines), lambda i: F.get(x, i)), "\n"
             ),
         ),
         F.lit(0),
     )
     return (
         docs.select(*held)
-        .join(gone, "doc_id", "left")
+        .join(gone, (F.col("doc_id").cast("long") == F.col(of_id)) & (F.xxhash64("text") == F.col(of_text)), "left")
         .withColumn("n_lines", F.coalesce(F.length("text") - F.length(F.translate("text", "\n", "")) + 1, F.lit(0)).cast("long"))
-        .withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0)).cast("long"))
-        .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
+        .withColumn("n_removed", F.coalesce(F.size(gone_lines), F.lit(0)).cast("long"))
+        .withColumn("text", F.when(F.col(gone_lines).isNull(), F.col("text")).otherwise(kept))
         .select(*held, "n_lines", "n_removed")
     )
 

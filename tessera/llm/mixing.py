@@ -1,10 +1,11 @@
 """Mix document sources to target weights, word by word.
 
 The words of each source form one long line, cut into blocks of fixed length.
-A source gets as many block slots as its target asks for. Every slot falls on
-an output shard by a random draw, so a shard's source counts are multinomial
-while each source's total stays exact. A pseudorandom permutation per source
-and pass turns slots into block numbers, and a join on them finds the documents.
+A source gets as many block slots as its target asks for. Random draws decide how many
+of them each output shard takes, so a shard's source counts are multinomial while each
+source's total stays exact. The shards take a source's slots in turn, a pseudorandom
+permutation per source and pass turns slots into block numbers, and a join on these
+finds the documents.
 All of it is native column work, and the same seed always gives the same mix.
 """
 
@@ -75,6 +76,25 @@ def permuted(index: Column, size: Column, *key: Column) -> Column:
     return F.aggregate(F.array(*map(F.lit, range(_ROUNDS))), index.cast("long"), swap)
 
 
+def shard_counts(asked: DataFrame, shards: int, seed: int) -> DataFrame:
+    """How many ``slots`` of each source every shard takes, and the first of them.
+
+    One draw per slot picks a shard; draws are generated in runs and counted, so that a
+    large source is spread over tasks. Returns ``source_key``, ``shard``, ``shard_slots``
+    and ``first_slot``.
+    """
+    draw = F.xxhash64(F.lit(seed), F.lit("shard"), F.col("source_key"), F.col("draw"))
+    counts = (
+        asked.select("source_key", "slots", F.explode(F.expr(f"sequence(0, (slots - 1) div {RUN_SLOTS})")).alias("run"))
+        .repartition("source_key", "run")
+        .select("source_key", F.explode(F.expr(f"sequence(run * {RUN_SLOTS}, least(slots, (run + 1) * {RUN_SLOTS}) - 1)")).alias("draw"))
+        .groupBy("source_key", F.pmod(draw, F.lit(shards)).alias("shard"))
+        .agg(F.count("*").alias("shard_slots"))
+    )
+    earlier = Window.partitionBy("source_key").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("first_slot", F.coalesce(F.sum("shard_slots").over(earlier), F.lit(0)))
+
+
 def mix_spans(docs: DataFrame, text: str = "text", seed: int = 7, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """The mix as word spans, and the sized documents it was drawn from.
 
@@ -113,31 +133,31 @@ def mix_spans(docs: DataFrame, text: str = "text", seed: int = 7, block_words: i
         .select("source_key", "block", "doc_id", "start", "size")
     )
 
-    slots = (
+    asked = (
         sources.filter("source_size > 0")
         .withColumn("due", F.round("target").cast("long"))
         .withColumn("blocks", F.expr(f"(source_size + {block_words} - 1) div {block_words}"))
         .withColumn("rest", F.expr("due % source_size"))
         .withColumn("slots", F.expr(f"due div source_size * blocks + (rest + {block_words} - 1) div {block_words}"))
         .filter("slots > 0")
-        .withColumn("run", F.explode(F.expr(f"sequence(0, (slots - 1) div {RUN_SLOTS})")))
-        .repartition("source_key", "run")
-        .withColumn("slot", F.explode(F.expr(f"sequence(run * {RUN_SLOTS}, least(slots, (run + 1) * {RUN_SLOTS}) - 1)")))
+    )
+    slots = (
+        asked.join(shard_counts(asked, shards, seed), "source_key")
+        .withColumn("slot", F.explode(F.expr("sequence(first_slot, first_slot + shard_slots - 1)")))
         .withColumn("pass_no", F.expr("slot div blocks"))
         .withColumn("turn", F.expr("slot % blocks"))
         .withColumn("whole", F.expr(f"source_size div {block_words}"))
         .withColumn("in_pass", F.expr("if(pass_no < due div source_size, source_size, rest)"))
     )
     order = permuted(F.col("turn"), F.greatest("whole", F.lit(1)), F.lit(seed), F.col("source_key"), F.col("pass_no"))
-    draw = F.xxhash64(F.lit(seed), F.lit("shard"), F.col("source_key"), F.col("slot"))
     slots = slots.select(
         "source_key",
         "pass_no",
         # The last, shorter block keeps its place at the end of a pass.
         F.when(F.col("turn") < F.col("whole"), order).otherwise(F.col("turn")).alias("block"),
         F.least(F.lit(block_words), F.col("in_pass") - F.col("turn") * block_words).alias("take"),
-        F.pmod(draw, F.lit(shards)).alias("shard"),
-        F.xxhash64(draw).alias("place"),
+        "shard",
+        F.xxhash64(F.lit(seed), F.lit("place"), F.col("source_key"), F.col("slot")).alias("place"),
     )
     low = F.greatest("start", F.col("block") * block_words)
     high = F.least(F.col("start") + F.col("size"), F.col("block") * block_words + F.col("take"))
@@ -156,31 +176,35 @@ def mixed_documents(docs: DataFrame, seed: int = 7, block_words: int = BLOCK_WOR
 
     ``text`` holds the words taken in that pass with the white space after them,
     and ``n_chars``, if there is one, its length. Rows that share a ``doc_id``, or
-    have none, are taken whole and together.
+    have none, are taken whole and together. Each shard's rows lie together in their mixed
+    order; a document in several shards goes to the first.
     """
+    # Names of our own that no column has.
+    mark = "_" * max(map(len, docs.columns))
+    taken_id, taken_spans, taken_at = (mark + name for name in ("id", "spans", "at"))
     spans, sized = mix_spans(docs, seed=seed, block_words=block_words)
     taken = spans.groupBy("doc_id", "pass_no").agg(
-        F.sum("n_words").alias("_taken"), F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_spans")
+        F.sum("n_words").alias("_taken"), F.min(F.struct("shard", "place")).alias("_at"), F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_spans")
     )
     # Ids that only one row has; the spans of others do not say which row they are from.
     single = sized.filter("doc_id is not null").groupBy("doc_id").agg(F.max("size").alias("size"), F.count("*").alias("rows")).filter("rows = 1")
     taken = taken.join(single, "doc_id", "left").select(
-        F.col("doc_id").alias("_taken_id"), F.when(F.col("_taken") < F.col("size"), F.col("_spans")).alias("_spans")
+        F.col("doc_id").alias(taken_id), F.when(F.col("_taken") < F.col("size"), F.col("_spans")).alias(taken_spans), F.col("_at").alias(taken_at)
     )
     pieces = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
     cut = F.get(
         F.transform(
             F.array(pieces),
             lambda w: F.array_join(
-                F.flatten(F.transform("_spans", lambda s: F.slice(w, s["first_word"].cast("int") + 1, s["n_words"].cast("int")))), ""
+                F.flatten(F.transform(taken_spans, lambda s: F.slice(w, s["first_word"].cast("int") + 1, s["n_words"].cast("int")))), ""
             ),
         ),
         F.lit(0),
     )
-    out = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken_id"))).withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut))
+    out = docs.join(taken, F.col("doc_id").eqNullSafe(F.col(taken_id))).withColumn("text", F.when(F.col(taken_spans).isNull(), F.col("text")).otherwise(cut))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    return out.repartition(F.col(taken_at)["shard"]).sortWithinPartitions(taken_at).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

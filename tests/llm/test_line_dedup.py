@@ -99,3 +99,13 @@ def test_missing_and_shared_ids(spark):
     assert sorted(map(repr, map(tuple, got))) == sorted(
         map(repr, [(None, line, 1, 0), (1, line, 2, 1), (1, line, 2, 1), (2, "", 1, 1), (None, None, 0, 0)])
     )
+
+
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    # Made-up rows: another row of the same id repeats a line at the place of a unique one.
+    rows = [(1, "seen before", "x"), (2, "unique text here\nseen before", "y"), (2, "seen before\nmore of its own", "z"), (None, "seen before", "w")]
+    got = without_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string, _gone string"))
+    assert got.columns == ["doc_id", "text", "_gone", "n_lines", "n_removed"]
+    assert {r[2]: (r.text, r.n_removed) for r in got.collect()} == {
+        "x": ("seen before", 0), "y": ("unique text here", 1), "z": ("more of its own", 1), "w": ("seen before", 0),
+    }

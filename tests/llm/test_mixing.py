@@ -90,3 +90,44 @@ def test_rows_with_shared_or_missing_ids_are_taken_whole(spark):
     texts = [(1, "a b c"), (1, "a b c"), (1, "d e"), (None, "f g"), (2, "h"), (3, None)]
     docs = spark.createDataFrame([(i, t, "s") for i, t in texts], "doc_id long, text string, source string")
     assert sorted(str(tuple(r)) for r in mixing.mixed_documents(docs).select("doc_id", "text").collect()) == sorted(map(str, texts[:5]))
+
+
+def test_shard_counts_fill_every_slot_once(spark):
+    asked = spark.createDataFrame([("a", 9000), ("b", 150_000), ("c", 1)], "source_key string, slots long")
+    shards = 40
+    counts = defaultdict(list)
+    for r in mixing.shard_counts(asked, shards, seed=5).collect():
+        assert 0 <= r.shard < shards
+        counts[r.source_key].append((r.first_slot, r.shard_slots, r.shard))
+    for source, slots in (("a", 9000), ("b", 150_000), ("c", 1)):
+        at = 0
+        for first, taken, _ in sorted(counts[source]):
+            assert first == at
+            at += taken
+        assert at == slots
+    # The counts scatter around an equal share as multinomial draws do.
+    share = 150_000 / shards
+    spread = sum((taken - share) ** 2 for _, taken, _ in counts["b"]) / share
+    assert 15 < spread < 75
+
+
+def test_shards_lie_together_in_mixed_order(corpus, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 64)
+    spans, _ = mixing.mix_spans(corpus, block_words=64)
+    assert spans.select("shard").distinct().count() > 5
+    at = {(r.doc_id, r.pass_no): (r[2], r[3]) for r in spans.groupBy("doc_id", "pass_no").agg(F.min(F.struct("shard", "place")).alias("at")).select("doc_id", "pass_no", "at.*").collect()}
+    order = {}
+    for (doc, _), place in at.items():
+        order.setdefault(doc, []).append(place)
+    rows = mixing.mixed_documents(corpus, block_words=64).withColumn("task", F.spark_partition_id()).collect()
+    once = [(r.task, order[r.doc_id][0]) for r in rows if len(order[r.doc_id]) == 1]
+    assert once == sorted(once)
+    where = defaultdict(set)
+    for task, (shard, _) in once:
+        where[shard].add(task)
+    assert all(len(tasks) == 1 for tasks in where.values())
+
+
+def test_any_column_names(spark):
+    docs = spark.createDataFrame([(1, "a b", "s", 7, 8)], "doc_id long, text string, source string, _taken_id int, _spans int")
+    assert [tuple(r) for r in mixing.mixed_documents(docs).collect()] == [(1, "a b", "s", 7, 8)]
