@@ -75,38 +75,32 @@ def upper_outlier_check(column: str, cap: float | None, message: str = OUTLIER_M
 
 
 def validation_report(df: DataFrame, checks: list[Check]) -> DataFrame:
-    """Run every check over ``df`` and return the report rows (one per check)."""
+    """Run every check over ``df`` and return the report rows (one per check).
+
+    With a repeated-key check, rows are first added up per key, so that one pass over
+    ``df`` serves all checks; a further key needs a pass of its own.
+    """
     spark = df.sparkSession
-    simple = [(i, c) for i, c in enumerate(checks, start=1) if c.violating is not None]
-    parts = []
-    if simple:
-        agg = df.agg(*[F.count_if(c.violating).alias(f"v{i}") for i, c in simple])
-        parts.append(
-            agg.select(
-                F.explode(
-                    F.array(*[
-                        F.struct(
-                            F.lit(i).alias("position"),
-                            F.lit(c.name).alias("check"),
-                            F.col(f"v{i}").cast("long").alias("violations"),
-                        )
-                        for i, c in simple
-                    ])
-                ).alias("r")
-            ).select("r.*")
-        )
-    for i, c in enumerate(checks, start=1):
-        if c.duplicate_keys:
-            dup = (
-                df.groupBy(*c.duplicate_keys)
-                .agg(F.count(F.lit(1)).alias("_n"))
-                .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("violations"))
-                .select(F.lit(i).alias("position"), F.lit(c.name).alias("check"), "violations")
-            )
-            parts.append(dup)
-    if not parts:
+    if not checks:
         return spark.createDataFrame([], "position int, check string, violations bigint, "
                                          "passed boolean, message string")
+    numbered = list(enumerate(checks, start=1))
+    counts = {f"v{i}": F.count_if(c.violating) for i, c in numbered if c.violating is not None}
+    keyed = [(i, c) for i, c in numbered if c.duplicate_keys]
+    parts = []
+    for i, c in keyed or [(None, None)]:
+        here = counts if not parts else {}
+        if c is None:
+            found = df.agg(*(v.alias(k) for k, v in here.items()))
+        else:
+            per_key = df.groupBy(*c.duplicate_keys).agg(F.count(F.lit(1)).alias("_n"), *(v.alias(k) for k, v in here.items()))
+            repeats = F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias(f"v{i}")
+            found = per_key.agg(repeats, *(F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in here))
+        rows = F.array(*[
+            F.struct(F.lit(n).alias("position"), F.lit(k.name).alias("check"), F.col(f"v{n}").cast("long").alias("violations"))
+            for n, k in numbered if f"v{n}" in found.columns
+        ])
+        parts.append(found.select(F.inline(rows)))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)

@@ -91,11 +91,8 @@ def run_market_job(
         verdict = decide(validation_report(cleaned, checks), checks, MARKET_PASS_MESSAGE)
         outputs["validation"] = write_lines(spark, verdict.lines, f"{out_dir.rstrip('/')}/validation")
         if verdict.passed:
-            joined = market.join_on_keys(
-                [tables["daily"], tables["weekly"], tables["volatility"], tables["averages"]],
-                market.KEYS,
-            )
-            put("final_indicators", joined)
+            # Every key is present and unique now, so joining the four tables would give these rows.
+            put("final_indicators", measured.select(*market.KEYS, *market.MARKET_MEASURES))
         return JobResult(verdict.passed, verdict.lines, outputs)
 
     return with_retry(run, retries, retry_delay_seconds)

@@ -207,11 +207,6 @@ def market_validation_report(spark: SparkSession, root: str) -> DataFrame:
     return market_report(clean_prices(load_bars(spark, root)))
 
 
-def market_report_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The report text the daily job writes, as ``line_no, text`` rows."""
-    return report_lines(market_validation_report(spark, root), MARKET_PASS_MESSAGE)
-
-
 # --- profiles of the raw export ---------------------------------------------------
 
 def bars_missing_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -396,7 +391,7 @@ def market_released_indicators(spark: SparkSession, root: str) -> DataFrame:
     the cleaned prices pass every check, otherwise no rows (same columns)."""
     bars = load_bars(spark, root)
     cleaned = clean_prices(bars)
-    t = indicator_tables(indicators(cleaned, plan_from=bars))
-    joined = join_on_keys([t["daily"], t["weekly"], t["volatility"], t["averages"]], KEYS)
+    # Where the checks pass, every key is present and unique, and joining the tables gives these rows.
+    released = indicators(cleaned, plan_from=bars).select(*KEYS, *MARKET_MEASURES)
     checks = market_checks(cleaned.columns)
-    return gate(joined, validation_report(cleaned, checks), checks)
+    return gate(released, validation_report(cleaned, checks), checks)
