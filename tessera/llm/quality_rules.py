@@ -7,7 +7,7 @@ empty. The order of the cascade only changes its speed, never its verdict.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 #: Words in a window that is looked up for repetition.
 WINDOW = 5
+#: The longest text that the sample for the order of rules may hold.
+SAMPLE_CHARS = 20_000
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -89,12 +91,33 @@ def repeated_words(tokens: Column) -> Column:
     return F.when(F.size(tokens) <= WINDOW, F.lit(0)).otherwise(of_text).cast("long")
 
 
+#: What rules look at, each as a function of the text.
+MEASURES: dict[str, Callable[[Column], Column]] = {
+    "n_words": lambda text: F.size(words(text)).cast("long"),
+    "word_chars": word_chars,
+    "n_symbols": symbol_count,
+    "lines": lambda text: bind(
+        written_lines(text), lambda x: F.struct(F.size(x).alias("written"), repeated_lines(x).alias("repeated"))
+    ),
+    "windows": lambda text: bind(
+        words(text), lambda x: F.struct(F.size(x).alias("words"), repeated_words(x).alias("repeated"))
+    ),
+    "capitals": lambda text: F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")),
+    "letters": lambda text: F.length(F.regexp_replace(text, r"[^\p{L}]+", "")),
+}
+
+
 @dataclass(frozen=True)
 class Rule:
-    """A named test of a text; ``fails`` maps the text column to a boolean."""
+    """A named test; ``fails`` maps the columns of its ``measures`` to a boolean."""
 
     name: str
-    fails: Callable[[Column], Column]
+    measures: tuple[str, ...]
+    fails: Callable[..., Column]
+
+    def test(self, text: Column, counted: Mapping[str, Column] = {}) -> Column:
+        """The test of ``text``; measures in ``counted`` are taken from there."""
+        return self.fails(*(counted[m] if m in counted else MEASURES[m](text) for m in self.measures))
 
 
 def too_short(n_words: Column) -> Column:
@@ -106,30 +129,40 @@ def too_repetitive(n_repeat_words: Column, n_words: Column) -> Column:
 
 
 BASE_RULES = (
-    Rule("short", lambda text: too_short(F.size(words(text)))),
-    Rule("repeated_words", lambda text: bind(words(text), lambda w: too_repetitive(repeated_words(w), F.size(w)))),
+    Rule("short", ("n_words",), too_short),
+    Rule("repeated_words", ("windows",), lambda found: too_repetitive(found["repeated"], found["words"])),
 )
 
 #: Symbols, not letters, carry the text; one character makes up most words;
 #: most lines repeat; the text is shouted or bare of letters.
 STYLE_RULES = (
-    Rule("symbols", lambda text: 10 * symbol_count(text) > F.size(words(text))),
+    Rule("symbols", ("n_symbols", "n_words"), lambda symbols, n_words: 10 * symbols > n_words),
     Rule(
         "word_length",
-        lambda text: bind(word_chars(text) / F.greatest(F.size(words(text)), F.lit(1)), lambda x: (x < 3) | (x > 10)),
+        ("word_chars", "n_words"),
+        lambda chars, n_words: bind(chars / F.greatest(n_words, F.lit(1)), lambda x: (x < 3) | (x > 10)),
     ),
-    Rule("repeated_lines", lambda text: bind(written_lines(text), lambda x: 10 * repeated_lines(x) > 3 * F.size(x))),
-    Rule("capitals", lambda text: 10 * F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")) > 3 * word_chars(text)),
-    Rule("letters", lambda text: 2 * F.length(F.regexp_replace(text, r"[^\p{L}]+", "")) < word_chars(text)),
+    Rule("repeated_lines", ("lines",), lambda lines: 10 * lines["repeated"] > 3 * lines["written"]),
+    Rule("capitals", ("capitals", "word_chars"), lambda capitals, chars: 10 * capitals > 3 * chars),
+    Rule("letters", ("letters", "word_chars"), lambda letters, chars: 2 * letters < chars),
 )
 
 
-def cascade_order(docs: DataFrame, rules: Sequence[Rule], text: str = "text", sample_rows: int = 1000) -> list[Rule]:
+def cascade_order(
+    docs: DataFrame, rules: Sequence[Rule], text: str = "text", counted: Sequence[str] = (), sample_rows: int = 1000
+) -> list[Rule]:
     """The rules by texts rejected per second, both measured on a small sample.
 
-    The sample (``sample_rows`` texts at most) decides only which rule runs first.
+    The sample decides only which rule runs first. It is fetched from as few splits of
+    ``docs`` as hold ``sample_rows`` rows, without a shuffle; texts of over
+    ``SAMPLE_CHARS`` are left out of it. ``counted`` names measures that cost nothing,
+    as the caller has them already.
     """
-    sample = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).limit(sample_rows).persist()
+    value = F.coalesce(F.col(text), F.lit(""))
+    fetched = docs.select(F.when(F.length(value) <= SAMPLE_CHARS, value).alias("text")).limit(sample_rows).collect()
+    sample = docs.sparkSession.createDataFrame([row for row in fetched if row.text is not None], "text string")
+    sample = sample.withColumns({m: MEASURES[m](F.col("text")) for m in counted}).persist()
+    known = {m: F.col(m) for m in counted}
 
     def timed(test: Column) -> tuple[float, int]:
         began = time.perf_counter()
@@ -141,19 +174,19 @@ def cascade_order(docs: DataFrame, rules: Sequence[Rule], text: str = "text", sa
         floor, _ = timed(F.length("text") < 0)
         rate = {}
         for rule in rules:
-            seconds, rejected = timed(rule.fails(F.col("text")))
+            seconds, rejected = timed(rule.test(F.col("text"), known))
             rate[rule.name] = rejected / max(seconds - floor, 1e-3)
     finally:
         sample.unpersist()
     return sorted(rules, key=lambda rule: (-rate[rule.name], rule.name))
 
 
-def rejected(rules: Sequence[Rule], text: str = "text") -> Column:
+def rejected(rules: Sequence[Rule], text: str = "text", counted: Mapping[str, Column] = {}) -> Column:
     """True if any rule fails; a later rule is computed only if all before it pass."""
     filled = F.coalesce(F.col(text), F.lit(""))
     verdict = F.when(F.lit(False), F.lit(True))
     for rule in rules:
-        verdict = verdict.when(rule.fails(filled), F.lit(True))
+        verdict = verdict.when(rule.test(filled, counted), F.lit(True))
     return verdict.otherwise(F.lit(False))
 
 
@@ -172,19 +205,18 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     windows fail outright (``base_failed``); the rest pass through the style rules.
     """
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    style = rejected(cascade_order(docs, STYLE_RULES))
+    measures = ("n_words", "word_chars", "n_symbols", "lines")
+    style = rejected(cascade_order(docs, STYLE_RULES, counted=measures), counted={m: F.col(m) for m in measures})
     counted = docs.withColumn("tokens", words(F.col("text"))).select(
         "doc_id",
         "text",
         F.size("tokens").cast("long").alias("n_words"),
-        word_chars(F.col("text")).alias("word_chars"),
-        symbol_count(F.col("text")).alias("n_symbols"),
-        bind(written_lines(F.col("text")), repeated_lines).alias("n_dup_lines"),
+        *(MEASURES[m](F.col("text")).alias(m) for m in measures[1:]),
         repeated_words(F.col("tokens")).alias("n_repeat_words"),
     )
     failed = too_short(F.col("n_words")) | too_repetitive(F.col("n_repeat_words"), F.col("n_words"))
     return counted.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "doc_id", "n_words", "word_chars", "n_symbols", F.col("lines.repeated").alias("n_dup_lines"), "n_repeat_words",
         failed.alias("base_failed"),
         F.when(failed, F.lit(False)).otherwise(~style).alias("kept"),
     )

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -21,11 +22,24 @@ def expected(text):
     return (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered))
 
 
+def has_style(text):
+    """The style rules by definition."""
+    n, chars, symbols, repeated, _ = expected(text)
+    lines = sum(1 for x in text.split("\n") if WORD.search(x))
+    kinds = [unicodedata.category(c) for c in text]
+    capitals, letters = kinds.count("Lu"), sum(k[0] == "L" for k in kinds)
+    return (
+        10 * symbols <= n and 3 <= chars / max(n, 1) <= 10 and 10 * repeated <= 3 * lines
+        and 10 * capitals <= 3 * chars and 2 * letters >= chars
+    )
+
+
 PLAIN = "The quick brown fox jumps over the lazy dog while seven quiet owls watch from an old barn roof."
 TEXTS = [
     None, "", " \n\t ", "one", "a b c d e", "a b c d e f a b c d e", "x " * 40, PLAIN, PLAIN + "\n" + PLAIN,
     "é è # $ <b>\x0bnew\x0cpage", "same line\n\nsame line\nother\n same line", "a b a b a b a b a b c",
     "\U0001f600 " * 7 + PLAIN, " ".join(f"w{i % 61}" for i in range(30_000)), "solid" * 9000, PLAIN,
+    PLAIN.upper(), PLAIN + " # * $", PLAIN.replace(" ", " 12345 "), "\n".join([PLAIN, "a line", "a line", "a line"]),
 ]
 
 
@@ -38,7 +52,7 @@ def test_counts_match_their_definition(spark, tmp_path):
         failed = want[0] < 10 or 100 * want[4] > 20 * want[0]
         assert tuple(got[i][1:6]) == want, text and text[:60]
         assert got[i].base_failed == failed
-        assert not (failed and got[i].kept)
+        assert got[i].kept == (not failed and has_style(text)), text and text[:60]
     assert got[7].kept and got[15].kept
 
 
@@ -51,3 +65,13 @@ def test_filter_keeps_columns_and_order_of_rules_does_not_matter(spark):
     assert verdicts.filter(F.col("a") != F.col("b")).count() == 0
     assert kept.count() == verdicts.filter("not a").count()
     assert q.keep_good_documents(docs.limit(0)).count() == 0
+
+
+def test_rules_that_reject_more_for_their_cost_run_first(spark):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
+    none = q.Rule("a_none", ("n_words",), lambda n: n < 0)
+    costly = q.Rule("b_costly", ("windows",), lambda found: found["words"] == 30_000)
+    most = q.Rule("c_most", ("n_words",), lambda n: n >= 0)
+    assert [r.name for r in q.cascade_order(docs, [none, costly, most])][0] == "c_most"
+    assert [r.name for r in q.cascade_order(docs, [none, most], counted=["n_words"])] == ["c_most", "a_none"]
+    assert len(q.cascade_order(docs.limit(0), [none, most])) == 2
