@@ -51,6 +51,23 @@ def rolling_std(c: Column | str, n: int, w: WindowSpec) -> Column:
     return F.when(F.count(c).over(frame) == n, F.stddev_samp(c).over(frame))
 
 
+def add_market_measures(d: DataFrame, w: WindowSpec, keyed: Column, close: str, names: dict[str, str]) -> DataFrame:
+    """Add the market measures of ``close`` over ``w``; ``names`` maps each to its output column."""
+    d = with_lags(d, close, [1, 5], w)
+    d = d.withColumn("_daily", ratio_minus_one(F.col(close), F.col("_lag1")))
+    cols = {
+        "daily_return": F.col("_daily"),
+        "weekly_return": ratio_minus_one(F.col(close), F.col("_lag5")),
+        "7_day_volatility": rolling_std("_daily", 7, w),
+        "30_day_volatility": rolling_std("_daily", 30, w),
+        "7_day_moving_avg": rolling_mean(close, 7, w),
+        "30_day_moving_avg": rolling_mean(close, 30, w),
+    }
+    return d.withColumns(
+        {name: F.when(keyed, cols[m]).cast("double") for m, name in names.items()}
+    ).drop("_daily", "_lag1", "_lag5")
+
+
 def with_market_measures(
     df: DataFrame,
     key: str,
@@ -74,22 +91,8 @@ def with_market_measures(
     unknown = set(measures) - set(MARKET_MEASURES)
     if unknown:
         raise ValueError(f"unknown measures {sorted(unknown)}")
-    keyed = _key_present([key])
-
     def compute(d: DataFrame, w: WindowSpec) -> DataFrame:
-        d = with_lags(d, close, [1, 5], w)
-        d = d.withColumn("_daily", ratio_minus_one(F.col(close), F.col("_lag1")))
-        cols = {
-            "daily_return": F.col("_daily"),
-            "weekly_return": ratio_minus_one(F.col(close), F.col("_lag5")),
-            "7_day_volatility": rolling_std("_daily", 7, w),
-            "30_day_volatility": rolling_std("_daily", 30, w),
-            "7_day_moving_avg": rolling_mean(close, 7, w),
-            "30_day_moving_avg": rolling_mean(close, 30, w),
-        }
-        return d.withColumns(
-            {m: F.when(keyed, cols[m]).cast("double") for m in measures}
-        ).drop("_daily", "_lag1", "_lag5")
+        return add_market_measures(d, w, _key_present([key]), close, {m: m for m in measures})
 
     # The 30-row volatility looks 30 prices back (29 returns, each one more).
     return keyed_window(df, [key], order_by, order_value, 30, compute, target_rows, plan_from)

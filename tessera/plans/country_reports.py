@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.arith import ratio_minus_one, safe_divide
 from tessera.operators.cleaning import require_columns
+from tessera.operators.fill import DEFAULT_BUCKET_ROWS, order_buckets
 from tessera.plans.country import ORDER, REQUIRED, load_areas
 from tessera.session import SMALL_SIDE_ROWS, collect_bounded, read_table
 
@@ -90,3 +91,49 @@ def living_conditions(areas: DataFrame, countries: DataFrame) -> DataFrame:
 def living_conditions_report(spark: SparkSession, root: str) -> DataFrame:
     """Living conditions per year, by listed region and income group, with subtotals."""
     return living_conditions(load_areas(spark, root), read_table(spark, root, "countries"))
+
+
+def inequality(areas: DataFrame, target_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Per country and year: how unevenly GDP is spread over residents, judged by their units.
+
+    Units are put in order of GDP per resident, in buckets of about ``target_rows``. Each
+    unit then needs only the residents and GDP of all poorer ones: the running sums within
+    its bucket plus the totals of the buckets below. So no task holds a whole country, and
+    no two units are ever paired.
+    """
+    usable = areas.where((F.col("population") > 0) & (F.col("gdp") > 0))
+    each = F.col("gdp") / F.col("population")
+    bucket = order_buckets(usable, each, target_rows)
+    units = latest_per_unit(usable, ["country_code", "population", "gdp"]).withColumn("bucket", F.lit(0) if bucket is None else bucket)
+
+    country = ["country_code", "year"]
+    measures = ("population", "gdp")
+    buckets = units.groupBy(*country, "bucket").agg(*(F.sum(c).alias(c) for c in measures))
+    whole = Window.partitionBy(*country)
+    below = whole.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select(
+        *country, "bucket",
+        *(F.coalesce(F.sum(c).over(below), F.lit(0.0)).alias(f"{c}_below") for c in measures),
+        *(F.sum(c).over(whole).alias(f"{c}_total") for c in measures),
+    )
+    poorer = Window.partitionBy(*country, "bucket").orderBy(each, "area_code").rowsBetween(Window.unboundedPreceding, -1)
+    placed = units.withColumns({f"{c}_beside": F.coalesce(F.sum(c).over(poorer), F.lit(0.0)) for c in measures})
+    placed = placed.join(buckets, [*country, "bucket"]).withColumns({f"{c}_poorer": F.col(f"{c}_below") + F.col(f"{c}_beside") for c in measures})
+
+    spread = F.col("gdp") * F.col("population_poorer") - F.col("population") * F.col("gdp_poorer")
+    richer = F.col("population_total") - F.col("population_poorer") - F.col("population")
+    in_top = F.greatest(F.least(0.1 * F.col("population_total") - richer, "population"), F.lit(0.0))
+    totals = placed.groupBy(*country).agg(
+        F.count("*").alias("areas"), *(F.sum(c).alias(c) for c in measures), F.sum(spread).alias("_spread"), F.sum(in_top * each).alias("_top")
+    )
+    # The limits hold by definition; rounding could miss them by a hair.
+    return totals.select(
+        *country, "areas", "population", "gdp", each.alias("gdp_per_capita"),
+        F.greatest(F.col("_spread") / F.col("population") / F.col("gdp"), F.lit(0.0)).alias("gini"),
+        F.greatest(F.col("_top") / F.col("gdp"), F.lit(0.1)).alias("top_tenth_share"),
+    )
+
+
+def country_inequality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Gini index and the richest tenth's share of GDP, per country and year."""
+    return inequality(load_areas(spark, root))

@@ -131,6 +131,26 @@ def run_market_quarantine(
     return stored[0], result
 
 
+def run_market_restatement(
+    versions: DataFrame, out_dir: str, retries: int = 1, retry_delay_seconds: float = 0.0
+) -> tuple[DataFrame, JobResult]:
+    """Write the indicators of the latest closes; returns both versions, stored, and the result.
+
+    Output: ``corrected_indicators``, one line per index and date.
+    """
+    stored = []
+
+    def run() -> JobResult:
+        both = _checkpoint(versions)
+        stored[:] = [both]
+        latest = both.select(*market.KEYS, "close_px", *market.MARKET_MEASURES)
+        path = write_csv(latest, f"{out_dir.rstrip('/')}/corrected_indicators", market.KEYS)
+        return JobResult(True, [], {"corrected_indicators": path})
+
+    result = with_retry(run, retries, retry_delay_seconds)
+    return stored[0], result
+
+
 def run_country_job(
     spark: SparkSession, areas: DataFrame, out_dir: str, repair: bool = True, retries: int = 1, retry_delay_seconds: float = 0.0,
 ) -> JobResult:

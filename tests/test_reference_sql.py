@@ -7,10 +7,10 @@ import os
 import pytest
 
 from compare import compare
-from tessera.plans import country, country_reports, market, performance, quarantine, reference_sql, reference_sql_names, ticks
+from tessera.plans import country, country_reports, market, performance, quarantine, reference_sql, reference_sql_names, restatement, ticks, venues
 
 QUERIES = {}
-for module in (market, country, ticks, performance, quarantine, country_reports):
+for module in (market, country, ticks, performance, quarantine, country_reports, restatement, venues):
     for name in reference_sql_names():
         if hasattr(module, name):
             QUERIES[name] = getattr(module, name)
@@ -35,6 +35,7 @@ ODD_QUERIES = [
     "area_year_conflicts", "tick_daily_bars", "tick_returns", "tick_forward_fill_price",
     "tick_validation_report", "index_monthly_performance", "index_return_correlation", "tick_bad_prints",
     "market_quarantine_job", "country_growth_job", "living_conditions_report", "market_breadth_report",
+    "market_restatement_job", "country_inequality_report", "venue_price_comparison",
 ]
 
 
