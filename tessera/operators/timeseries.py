@@ -105,11 +105,13 @@ def with_tick_measures(
     order_value: Column,
     price: str,
     target_rows: int = DEFAULT_SEGMENT_ROWS,
+    plan_from: DataFrame | None = None,
 ) -> DataFrame:
     """Tick-level return, 30-tick volatility and 30-tick moving average per key.
 
     ``moving_avg_30`` needs 30 present prices (the frame is full); nulls are
-    expected to be filtered out by the caller.
+    expected to be filtered out by the caller. ``plan_from`` is passed to
+    ``keyed_window`` for finding hot keys.
     """
 
     def compute(d: DataFrame, w: WindowSpec) -> DataFrame:
@@ -123,4 +125,4 @@ def with_tick_measures(
             ),
         })
 
-    return keyed_window(df, [key], order_by, order_value, 30, compute, target_rows)
+    return keyed_window(df, [key], order_by, order_value, 30, compute, target_rows, plan_from)

@@ -120,16 +120,19 @@ def repair_checks(rows: DataFrame) -> list:
 def summary(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Row count, mean GDP per capita and density, total GDP and population.
 
-    Means skip nulls (an infinity gives infinity; opposite infinities give
-    null); totals are 0 when there is no value. Sums run in double.
+    Means and totals skip nulls (an infinity gives infinity; opposite infinities
+    give null); totals are 0 when there is no value. Sums run in double.
     """
+
+    def total(column: str):
+        return F.when(F.count(column) == 0, F.lit(0.0)).otherwise(nan_to_null(F.sum(F.col(column).cast("double"))))
+
     aggs = [
         F.count(F.lit(1)).alias("total_countries"),
         nan_to_null(F.avg("gdp_per_capita")).alias("average_gdp_per_capita"),
         nan_to_null(F.avg("population_density")).alias("average_population_density"),
-        F.coalesce(nan_to_null(F.sum(F.col("gdp").cast("double"))), F.lit(0.0)).alias("total_gdp"),
-        F.coalesce(nan_to_null(F.sum(F.col("population").cast("double"))), F.lit(0.0))
-        .alias("total_population"),
+        total("gdp").alias("total_gdp"),
+        total("population").alias("total_population"),
     ]
     if by:
         return rows.groupBy(*by).agg(*aggs)

@@ -165,8 +165,13 @@ def _priced_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tick_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Return, volatility and moving average of every priced trade.
+
+    Busy symbols are found on the feed as it came, which saves a second removal of copies.
+    """
     return with_tick_measures(
-        _priced_ticks(spark, root), "symbol", TRADE_ORDER, F.unix_micros("event_time"), "price"
+        _priced_ticks(spark, root), "symbol", TRADE_ORDER, F.unix_micros("event_time"), "price",
+        plan_from=load_ticks(spark, root),
     )
 
 
@@ -232,21 +237,27 @@ def bar_checks() -> list:
     ]
 
 
-def bar_indicators(bars: DataFrame) -> DataFrame:
-    """The six market measures over daily bars, per symbol in date order."""
+def bar_indicators(bars: DataFrame, plan_from: DataFrame | None = None) -> DataFrame:
+    """The six market measures over daily bars, per symbol in date order.
+
+    ``plan_from`` may give the bars' symbols and dates where these are cheaper to
+    find than the bars.
+    """
     out = with_market_measures(
         bars.select("symbol", "trade_date", "close_px"),
         key="symbol",
         order_by=["trade_date"],
         order_value=F.unix_date("trade_date"),
         close="close_px",
+        plan_from=plan_from,
     )
     return out.select("symbol", "trade_date", *MARKET_MEASURES)
 
 
 def tick_indicators_job(spark: SparkSession, root: str) -> DataFrame:
     """Market indicators on daily bars built from the trade feed."""
-    return bar_indicators(tick_daily_bars(spark, root))
+    days = load_ticks(spark, root).select("symbol", utc_date("event_time").alias("trade_date")).distinct()
+    return bar_indicators(tick_daily_bars(spark, root), plan_from=days)
 
 
 def approx_distinct_symbols_per_day(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from compare import compare
 from tessera.operators import fill
 from tessera.operators.cleaning import MissingColumnsError
-from tessera.plans import country_reports, peers, reference_sql
+from tessera.plans import country, country_reports, peers, reference_sql
 from tessera.plans.country import load_areas
 
 AREAS = "seq long, area_code string, country_code string, year int, population double, gdp double, surface_area double"
@@ -100,3 +100,11 @@ def test_peer_groups_of_few_units(spark):
     areas = spark.createDataFrame(rows, schema)
     assert all(r[c] == 0 for r in peers.peer_groups(areas).collect() for c in [*peers.SCALED, "peer_distance"])
     assert peers.peer_groups(areas.limit(0)).count() == 0
+
+
+def test_totals_over_opposite_infinities_are_no_zero(spark):
+    schema = "k int, gdp double, population double, gdp_per_capita double, population_density double"
+    inf = float("inf")
+    rows = [(1, inf, 1.0, 1.0, 1.0), (1, -inf, 2.0, 1.0, 1.0), (2, None, inf, 1.0, 1.0)]  # made-up values
+    got = {r.k: (r.total_gdp, r.total_population) for r in country.summary(spark.createDataFrame(rows, schema), ["k"]).collect()}
+    assert got == {1: (None, 3.0), 2: (0.0, inf)}
