@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -42,9 +43,10 @@ def test_late_lines_are_worked_in(spark, data_dir, out_dir):
     history = MarketHistory(spark, os.path.join(out_dir, "state"))
     history.append(bars.where((F.col("seq") < low) & ~late))
     # Late lines together with new ones, then a usual batch, then a repeat.
-    assert history.append(bars.where(F.col("seq") < high)).restart
-    assert not history.append(bars.where(F.col("seq") >= high)).restart
+    assert history.append(bars.where(F.col("seq") < high)) is not None
+    assert not history.append(bars.where(F.col("seq") >= high)).late
     assert history.append(bars) is None
+    assert [c.late for c in history.commits()] == [False, True, False, False]
 
     got = {r.seq: r for r in history.indicators().collect()}
     full = {r.seq: r for r in market.indicators(market.clean_prices(bars)).collect()}
@@ -52,6 +54,34 @@ def test_late_lines_are_worked_in(spark, data_dir, out_dir):
     assert all(values_equal(got[s][c], row[c]) for s, row in full.items() for c in row.__fields__)
 
 
+def _made_up_line(seq: int, rng: random.Random):
+    # Invented prices for the test: gaps in every column, and an index that ends early.
+    name = rng.choice(["A", "B", "C"] + ["D"] * (seq < 60) + [None])
+    return (seq, name, rng.choice([f"2024-{seq:04d}", None]), rng.choice([None, float(rng.randrange(1, 50))]), rng.choice([None] * 9 + [1.0]))
+
+
+def test_late_lines_change_only_what_they_reach(spark, out_dir):
+    rng = random.Random(5)
+    rows = [_made_up_line(seq, rng) for seq in range(400)]
+    make = lambda part: spark.createDataFrame(part, "seq long, index_name string, trade_date string, close_px double, rare double")
+    history = MarketHistory(spark, os.path.join(out_dir, "state"))
+    # The first of all, one inside, one that ends a batch and one among the last.
+    late = [[57], [0], [149, 298]]
+    for part in (rows[:150], rows[150:300]):
+        history.append(make([r for r in part if r[0] not in sum(late, [])]))
+    commits = [history.append(make([rows[seq] for seq in part])) for part in late]
+    assert all(c.late for c in commits)
+    history.append(make(rows[300:]))
+
+    bars = make(rows)
+    cleaned = market.clean_prices(bars)
+    for table, full in (("lines", bars), ("history", cleaned), ("indicators", market.indicators(cleaned))):
+        got, expected = (sorted(df.collect(), key=lambda r: r.seq) for df in (history.read(table), full))
+        assert len(got) == len(expected)
+        assert all(values_equal(g[c], e[c]) for g, e in zip(got, expected) for c in e.__fields__), table
+    assert spark.read.parquet(history._path("indicators", commits[0])).count() < 200
+
+
 def test_uncommitted_attempt_is_ignored_and_redone(spark, data_dir, out_dir):
     bars = market.load_bars(spark, os.path.join(data_dir, "sf0.001"))
     median = bars.agg(F.percentile_approx("seq", 0.5)).collect()[0][0]
