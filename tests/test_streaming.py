@@ -150,9 +150,14 @@ def test_tick_returns_store_handles_late_ticks(spark, out_dir):
     distinct = ticks.dedup_ticks(spark.createDataFrame(rows, FEED_SCHEMA))
     # Batches in arrival order: late ticks land after later trades of their symbol.
     ordered = sorted({r[0]: r for r in rows}.values(), key=lambda r: r[7])
-    store = TickReturnStore(spark, os.path.join(out_dir, "store"), lookback_buckets=2)
+    store = TickReturnStore(spark, os.path.join(out_dir, "store"), near_days=0)
     for k, start in enumerate(range(0, len(ordered), 150)):
-        store.apply_batch(spark.createDataFrame(ordered[start:start + 150], FEED_SCHEMA), k)
+        batch = spark.createDataFrame(ordered[start:start + 150], FEED_SCHEMA)
+        store.apply_batch(batch, k)
+        if k == 1:
+            # A replayed batch adds nothing, and gathered files stand for the batches in them.
+            store.apply_batch(batch, k)
+            store.compact()
     priced = distinct.where(F.col("price").isNotNull()).select("tick_id", "symbol", "event_time", "price")
     from pyspark.sql import Window
 
@@ -163,3 +168,17 @@ def test_tick_returns_store_handles_late_ticks(spark, out_dir):
     assert got.keys() == expected.keys()
     for k, v in expected.items():
         assert (v is None and got[k] is None) or abs(got[k] - v) < 1e-12
+
+
+def test_a_late_tick_changes_two_returns(spark, out_dir):
+    from tessera.streaming.returns import TickReturnStore
+
+    # Invented trades: one symbol, a trade an hour over 40 days; then one between two of them arrives late.
+    start = dt.datetime(2024, 3, 1)
+    tick = lambda i, hours: (i, "KVR", start + dt.timedelta(hours=hours), 10.0 + i % 7, 1.0, None, None, start)
+    store = TickReturnStore(spark, os.path.join(out_dir, "store"))
+    store.apply_batch(spark.createDataFrame([tick(i, i) for i in range(960)], FEED_SCHEMA), 0)
+    store.apply_batch(spark.createDataFrame([tick(2000, 100.5)], FEED_SCHEMA), 1)
+    changed = {r.tick_id: r.tick_return for r in store._read("returns", after=0).collect()}
+    assert changed == {2000: 15.0 / 12.0 - 1, 101: 13.0 / 15.0 - 1}
+    assert store.read_returns().count() == 961
