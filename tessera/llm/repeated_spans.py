@@ -9,9 +9,12 @@ Joins compact the graph in two steps:
 * where different pieces run through one k-mer, the paths branch, and only there
   single windows are compared.
 
-The found windows are then located in their source texts and their words removed.
+So far only hashes were compared. Each found piece or window is then looked up at its
+place in the source text, and counts as repeated only where a digest of its very words
+occurs again. Words are removed at the places confirmed in this way, so equal hashes of
+different words remove nothing; at worst they hide a repeat.
 About one row per 13 words is shuffled, and texts are only moved once for all
-documents and once more for those with a branch.
+documents and once more for those with a repeated k-mer.
 """
 
 from __future__ import annotations
@@ -26,12 +29,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.staging import staged
-from tessera.llm.words import Words, hash_words, slices
+from tessera.llm.words import Words, hash_words, ragged, slices
 from tessera.session import read_table
 
 WINDOW_WORDS = 35
 #: Stands for a missing document id while texts are compared.
 _NO_ID = -(2**63)
+#: Places in texts that are handed on at a time.
+_PLACES = 1 << 16
 
 
 @dataclass
@@ -101,6 +106,26 @@ def _member(values: np.ndarray, held: list[int] | None) -> np.ndarray:
     return np.isin(values.view(np.int64), np.array(held or [], dtype=np.int64))
 
 
+def _places(text: str | None, whole: list[int] | None, open_: list[int] | None, window: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(first window, last window, digest) of the asked pieces and of each window in the open ones.
+
+    The digest, two 64-bit numbers, is taken from the words themselves.
+    """
+    pieces = cut_pieces(hash_words(pa.array([text], pa.string())), window)
+    known, asked = _member(pieces.hashes, whole), _member(pieces.hashes, open_)
+    single = ragged(pieces.first[asked], pieces.last[asked] - pieces.first[asked] + 1)
+    first, last = np.concatenate([pieces.first[known], single]), np.concatenate([pieces.last[known], single])
+    words = (text or "").encode().split()
+    begin = np.cumsum([0, *(len(w) + 1 for w in words)])
+    joined = memoryview(b" ".join(words))
+    for part in range(0, len(first), _PLACES):
+        a, b = first[part : part + _PLACES], last[part : part + _PLACES]
+        digests = bytearray()
+        for start, stop in zip(begin[a].tolist(), (begin[b + window] - 1).tolist()):
+            digests += hashlib.blake2b(joined[start:stop], digest_size=16).digest()
+        yield a, b, np.frombuffer(bytes(digests), dtype=np.int64).reshape(-1, 2)
+
+
 def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, text: str = "text") -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_removed``, ``kept`` and ``kept_sha256``.
 
@@ -144,46 +169,39 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, text: str
     settled = staged(
         docs.join(marks, "doc_id", "left").mapInArrow(
             settle, "doc_id long, n_words long, kept_sha256 string, text string, whole array<long>, open array<long>"
-        ),
+        ).withColumn("row", F.monotonically_increasing_id()),
         "span-texts",
     )
-    touched = settled.filter("n_words is null").select("doc_id", "text", "whole", "open")
+    touched = settled.filter("n_words is null").select("row", "doc_id", "text", "whole", "open")
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Single windows at branches; those of a repeated piece count as two."""
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            for doc_id, value, whole, open_ in zip(*(batch.column(c) for c in ("doc_id", "text", "whole", "open"))):
-                words = hash_words(pa.array([value.as_py()], pa.string()))
-                found = cut_pieces(words, window)
-                asked = np.flatnonzero(_member(found.hashes, open_.as_py()))
-                held = _member(found.hashes[asked], whole.as_py())
-                count = found.last[asked] - found.first[asked] + 1
-                start = np.concatenate([np.arange(a, b + 1) for a, b in zip(found.first[asked], found.last[asked])] or [asked])
-                yield pa.RecordBatch.from_arrays(
-                    [_longs(words.runs(start, start + window)), _longs(np.full(len(start), doc_id.as_py())), _longs(np.repeat(1 + held, count))],
-                    ["span", "doc_id", "uses"],
-                )
-
-    single = staged(touched.filter("size(open) > 0").mapInArrow(windows, "span long, doc_id long, uses long"), "span-windows")
-    again = single.groupBy("span").agg(F.sum("uses").alias("all_uses")).filter("all_uses > 1")
-    found = single.filter("uses = 1").join(again, "span").groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
+            for row, value, whole, open_ in zip(*(batch.column(c) for c in ("row", "text", "whole", "open"))):
+                for first, last, digest in _places(value.as_py(), whole.as_py(), open_.as_py(), window):
+                    yield pa.RecordBatch.from_arrays(
+                        [_longs(digest[:, 0]), _longs(digest[:, 1]), _longs(np.full(len(first), row.as_py())), _longs(first), _longs(last)],
+                        ["high", "low", "row", "first", "last"],
+                    )
+
+    places = staged(touched.mapInArrow(locate, "high long, low long, row long, first long, last long"), "span-places")
+    again = places.groupBy("high", "low").count().filter("count > 1").drop("count")
+    found = (
+        places.join(again, ["high", "low"], "left_semi")
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+        .select("row", "spans.first", "spans.last")
+    )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             rows = []
             for row in batch.to_pylist():
-                words = hash_words(pa.array([row["text"]], pa.string()))
-                pieces = cut_pieces(words, window)
-                whole = _member(pieces.hashes, row["whole"])
-                start, spans = words.windows(window)
-                cover = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-                np.add.at(cover, pieces.first[whole], 1)
-                np.add.at(cover, pieces.last[whole] + window, -1)
-                single = start[_member(spans, row["spans"])]
-                np.add.at(cover, single, 1)
-                np.add.at(cover, single + window, -1)
+                words = (row["text"] or "").encode().split()
+                cover = np.zeros(len(words) + 1, dtype=np.int64)
+                np.add.at(cover, np.array(row["first"] or [], dtype=np.int64), 1)
+                np.add.at(cover, np.array(row["last"] or [], dtype=np.int64) + window, -1)
                 stays = np.cumsum(cover)[:-1] == 0
-                kept = [w for w, stay in zip((row["text"] or "").encode().split(), stays.tolist()) if stay]
+                kept = [w for w, stay in zip(words, stays.tolist()) if stay]
                 rows.append({
                     "doc_id": row["doc_id"], "n_words": len(stays), "n_removed": int((~stays).sum()),
                     "kept": None if stays.all() else b" ".join(kept).decode(), "kept_sha256": _digest(kept),
@@ -193,7 +211,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, text: str
     removed_schema = pa.schema(
         [("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string()), ("kept_sha256", pa.string())]
     )
-    changed = touched.drop("open").join(found, "doc_id", "left").mapInArrow(
+    changed = touched.select("row", "doc_id", "text").join(found, "row", "left").mapInArrow(
         remove, "doc_id long, n_words long, n_removed long, kept string, kept_sha256 string"
     )
     same = settled.filter("n_words is not null").select(

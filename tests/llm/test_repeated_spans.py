@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter
 
+from pyspark import cloudpickle
+
+from tessera.llm import repeated_spans
 from tessera.llm.repeated_spans import remove_repeated_spans
 
 
@@ -65,3 +68,19 @@ def test_missing_and_shared_ids(spark):
     rows = [(None, passage), (None, None), (1, "a b"), (1, f"{passage} end"), (2, f"start {passage}")]
     got = remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in got) == [(0, 0, 0), (0, 40, 40), (1, 2, 0), (1, 41, 40), (2, 41, 40)]
+
+
+def test_equal_hashes_of_different_words_remove_nothing(spark, monkeypatch):
+    # With this hash, words that differ in case only collide.
+    careless = repeated_spans.hash_words
+    monkeypatch.setattr(repeated_spans, "hash_words", lambda texts: careless(texts, lower=True))
+    passage = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, passage), (2, passage.upper()), (3, passage.upper()), (4, passage.replace("w1", "W1"))], "doc_id long, text string")
+    cloudpickle.register_pickle_by_value(repeated_spans)
+    try:
+        got = found(docs)
+        different = found(docs.filter("doc_id != 3"))
+    finally:
+        cloudpickle.unregister_pickle_by_value(repeated_spans)
+    assert {doc: row[1] for doc, row in got.items()} == {1: 0, 2: 60, 3: 60, 4: 0}
+    assert {doc: row[1] for doc, row in different.items()} == {1: 0, 2: 0, 4: 0}
