@@ -1,9 +1,9 @@
 """Word phrases that occur together more often than their parts suggest, per language.
 
 Counts are kept as stripes: each prefix of words owns a counter of the words that come
-next. Adding up equal entries of all tasks merges the stripes, and one merged table
-gives the count of every phrase (an entry), of every prefix (the total of its stripe,
-in which the place of an unwanted next word is null) and the most frequent extension.
+next. Adding up equal entries of all tasks merges the stripes. An entry is the count of a
+phrase, and so of the prefix that this phrase is for longer ones; single words, the stripe
+of the empty prefix, are counted by themselves.
 
 A phrase is no more frequent than any part of it. So words are counted first, then pairs
 of frequent words, and so on; stripes are made of what turned out frequent. For this,
@@ -36,6 +36,8 @@ UNKNOWN_LANGUAGE = "und"
 #: Bytes of text whose stripes are counted together in memory.
 SLICE_BYTES = 1 << 23
 MARK_BITS = 27
+#: Bits of the hashes by which longer phrases are counted; fewer take less room on the way.
+COUNTED_BITS = 40
 #: Each language's phrases are ranked in so many groups before the best of them meet.
 RANK_GROUPS = 256
 
@@ -156,18 +158,19 @@ def _common_windows(coded: Coded, marks: list[np.ndarray]) -> tuple[list[np.ndar
 def stripes(docs: DataFrame, counts: DataFrame, min_count: int, max_words: int) -> DataFrame:
     """``lang``, ``prefix``, ``next`` and ``n``: how often the word ``next`` follows the words ``prefix``.
 
-    Each occurrence of a prefix counts once. ``next`` is null where the piece ends or the
-    longer phrase cannot reach ``min_count``. The counts of all phrases of two to
-    ``max_words`` words that reach it are complete, and so are their parts' totals.
-    ``counts`` has the words and their ``n``.
+    Words that make a phrase which cannot reach ``min_count`` are left out. The counts of
+    all phrases of two to ``max_words`` words that reach it are complete. ``counts`` has
+    the words and their ``n``.
     """
     context = docs.sparkSession.sparkContext
     marks = [context.broadcast(_bitmap(counts.filter(F.col("n") >= min_count)))]
 
     def count_longer(coded: Coded) -> Iterator[pa.RecordBatch]:
-        hashes, n = np.unique(_common_windows(coded, [mark.value for mark in known])[2], return_counts=True)
+        hashes = _common_windows(coded, [mark.value for mark in known])[2]
+        hashes, n = np.unique(hashes >> rest << rest, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
 
+    rest = np.uint64(64 - COUNTED_BITS)
     for _ in range(1, max_words):
         known = list(marks)
         longer = _batches(docs, count_longer, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
@@ -175,29 +178,26 @@ def stripes(docs: DataFrame, counts: DataFrame, min_count: int, max_words: int)
 
     def count_next(coded: Coded) -> Iterator[pa.RecordBatch]:
         places, _, _ = _common_windows(coded, [mark.value for mark in marks])
-        size = len(coded.word) + 1
+        size = len(coded.word)
         spelled = coded.words.take(pa.array(coded.word)).cast(pa.string())
         at, prefix, lang, names = places[0], coded.number[places[0]], coded.lang, spelled
         for words_in_prefix, longer in enumerate(places[1:], 1):
             extended = np.zeros(len(coded.number), dtype=bool)
             extended[longer] = True
             extended = extended[at]
-            follows = np.zeros(len(at), dtype=np.int64)
-            follows[extended] = coded.number[at[extended] + words_in_prefix] + 1
-            entry, n = np.unique(prefix * size + follows, return_counts=True)
+            at = at[extended]
+            entry, phrase, n = np.unique(prefix[extended] * size + coded.number[at + words_in_prefix], return_inverse=True, return_counts=True)
             of, then = np.divmod(entry, size)
             # Entries are sorted by prefix, so each stripe is a run of them.
             own, begin = np.unique(of, return_index=True)
             ends = pa.array(np.append(begin, len(of)).astype(np.int32))
-            next_words = spelled.take(pa.array(then - 1, mask=then == 0))
+            next_words = spelled.take(pa.array(then))
             lists = [pa.ListArray.from_arrays(ends, values) for values in (next_words, pa.array(n))]
             yield pa.RecordBatch.from_arrays([coded.langs.take(pa.array(lang[own])), names.take(pa.array(own)), *lists], ["lang", "prefix", "next", "n"])
 
             # The extended phrases are the next length's prefixes.
-            entry, prefix = np.unique((prefix * size + follows)[extended], return_inverse=True)
-            of, then = np.divmod(entry, size)
-            at, lang = at[extended], lang[of]
-            names = pc.binary_join_element_wise(names.take(pa.array(of)), spelled.take(pa.array(then - 1)), " ")
+            prefix, lang = phrase, lang[of]
+            names = pc.binary_join_element_wise(names.take(pa.array(of)), next_words, " ")
 
     made = _batches(docs, count_next, "lang string, prefix string, next array<string>, n array<long>")
     entries = made.select("lang", "prefix", F.inline(F.arrays_zip("next", "n")))
@@ -219,14 +219,15 @@ def collocations(
     """
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
     counts = staged(word_counts(docs), "phrase-words")
-    merged = staged(stripes(docs, counts, min_count, max_words), "phrase-stripes")
-    totals = merged.groupBy("lang", "prefix").agg(F.sum("n").alias("total")).filter(F.col("total") >= min_count)
+    merged = staged(stripes(docs, counts, min_count, max_words).filter(F.col("n") >= min_count), "phrase-stripes")
     found = (
-        merged.filter(F.col("next").isNotNull() & (F.col("n") >= min_count))
-        .select("lang", F.concat_ws(" ", "prefix", "next").alias("phrase"), F.col("n").alias("a"))
+        merged.select("lang", F.concat_ws(" ", "prefix", "next").alias("phrase"), F.col("n").alias("a"))
         .withColumn("words", F.split("phrase", " "))
     )
 
+    single = counts.filter(F.col("n") >= min_count).select("lang", F.col("word").alias("part"), F.col("n").alias("total"))
+    totals = single.unionByName(found.select("lang", F.col("phrase").alias("part"), F.col("a").alias("total")))
+
     # An extension by one word is enough: it is at least as frequent as any longer one.
     shorter = F.array(F.expr("slice(words, 1, size(words) - 1)"), F.expr("slice(words, 2, size(words) - 1)"))
     around = (
@@ -240,8 +241,8 @@ def collocations(
     cuts = found.withColumn("k", cut).select("lang", "phrase", "a", "k", part[0].alias("first"), part[1].alias("rest"))
     score = F.expr(f"cast(a as decimal(20, 0)) * {2_000_000} div (l + r)").alias("score")
     scored = (
-        cuts.join(totals.select("lang", F.col("prefix").alias("first"), F.col("total").alias("l")), ["lang", "first"])
-        .join(totals.select("lang", F.col("prefix").alias("rest"), F.col("total").alias("r")), ["lang", "rest"])
+        cuts.join(totals.select("lang", F.col("part").alias("first"), F.col("total").alias("l")), ["lang", "first"])
+        .join(totals.select("lang", F.col("part").alias("rest"), F.col("total").alias("r")), ["lang", "rest"])
         .select("lang", "phrase", "a", "k", "l", "r", score)
         .groupBy("lang", "phrase", "a")
         .agg(F.min(F.struct("score", "k", "l", "r")).alias("lowest"))

@@ -63,5 +63,12 @@ def test_full_bitmaps_change_nothing(spark, monkeypatch):
     assert sorted(map(tuple, phrases.collocations(docs, min_count=3).collect())) == plain(ROWS, 3)
 
 
+def test_stripes_hold_phrases_only(spark):
+    """No entries for places where a frequent word or phrase does not go on."""
+    docs = spark.createDataFrame(ROWS, "lang string, text string").fillna("und", ["lang"])
+    got = phrases.stripes(docs, phrases.word_counts(docs), 3, 3)
+    assert got.count() > 0 and got.filter("next is null").count() == 0
+
+
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
