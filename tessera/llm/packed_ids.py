@@ -36,17 +36,15 @@ def pack(numbers: np.ndarray) -> Packed:
     numbers[escape_at] = 0
 
     # The selector a word would get if it began at each number. The last word may run over the end.
-    widest = int(numbers.max(initial=0)).bit_length()
-    selector = np.full(n, int(np.searchsorted(BITS, widest)), dtype=np.int64)
-    for s in range(selector[0] - 1 if n else -1, -1, -1):
-        wide = np.zeros(n + 1, dtype=np.int64)
-        np.cumsum(numbers >> np.uint64(BITS[s]) > 0, out=wide[1:])
-        if wide[-1] == n:
-            break
-        end = np.minimum(np.arange(n) + COUNTS[s], n)
-        selector[wide[end] == wide[:-1]] = s
+    # least: the first selector with room for each of the next COUNTS[s] numbers.
+    least = np.searchsorted(np.uint64(1) << BITS.astype(np.uint64), numbers, side="right").astype(np.uint8)
+    selector = np.full(n, len(BITS) - 1, dtype=np.uint8)
+    for s in range(len(BITS) - 2, -1, -1):
+        more = COUNTS[s] - COUNTS[s + 1]
+        least[:-more] = np.maximum(least[:-more], least[more:])
+        selector[least <= s] = s
 
-    step = COUNTS[selector].tolist()
+    step = COUNTS.astype(np.uint8)[selector].tobytes()
     begins, at = [], 0
     while at < n:
         begins.append(at)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import sentencepiece
@@ -75,14 +76,20 @@ class ByteTokenizer:
     """
 
     def __init__(self, description: str, special: bool = True):
-        self.library = Tokenizer.from_str(description)
-        self.library.encode_special_tokens = not special
-        added = {token["content"]: token["id"] for token in json.loads(description)["added_tokens"]}
+        self.description, self.special = description, special
+        parts = json.loads(description)
+        added = {token["content"]: token["id"] for token in parts["added_tokens"]}
         letters = byte_alphabet()
-        vocabulary = self.library.get_vocab(with_added_tokens=False)
-        self.ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in added}
+        self.ranks = {bytes(map(letters.__getitem__, token)): i for token, i in parts["model"]["vocab"].items() if token not in added}
         self.quick = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens=added if special else {})
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The tokenizer itself, made when a text first needs it."""
+        made = Tokenizer.from_str(self.description)
+        made.encode_special_tokens = not self.special
+        return made
+
     def token_bytes(self) -> list[bytes]:
         """What each id stands for; control ids stand for nothing."""
         out = [b""] * (max(self.ranks.values()) + 1)

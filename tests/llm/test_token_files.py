@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tessera.llm.packed_ids import pack, unpack
+from tessera.llm.packed_ids import BITS, COUNTS, pack, unpack
 from tessera.llm.token_files import document_tokens, read_token_files, write_token_files
 from tessera.llm.token_ids import BYTE_FILE, ByteTokenizer
 
@@ -45,6 +45,27 @@ def test_ids_equal_the_library(description, special):
     assert got == [e.ids for e in library.encode_batch(ODD, add_special_tokens=False)]
 
 
+def test_common_scripts_need_no_library(description):
+    coder = ByteTokenizer(description)
+    coder.encode(["plain words", "naïve"])
+    assert "library" not in vars(coder)
+    coder.encode(["\u0e01"])
+    assert "library" in vars(coder)
+
+
+def test_words_take_as_many_numbers_as_fit():
+    """Against choosing the selector of one word after the other."""
+    rng = np.random.default_rng(1)
+    for size in (0, 1, 5, 239, 240, 3000):
+        numbers = rng.integers(0, 1 << 60, size) >> rng.choice([20, 44, 50, 58, 60], size)
+        at, chosen = 0, []
+        while at < size:
+            s = next(s for s in range(16) if (numbers[at : at + COUNTS[s]] < 1 << int(BITS[s])).all())
+            chosen.append(s)
+            at += COUNTS[s]
+        assert (pack(numbers).words >> np.uint64(60)).tolist() == chosen
+
+
 def test_files_hold_all_ids_in_order(spark, out_dir, description):
     """Missing, shared and unordered ids, null texts and a column of another name."""
     rows = [(5, "five words are in here", 1), (None, "no id", 2), (3, None, 3), (5, "again", 4), (-2, "first", 5), *((100 + i, t, 6) for i, t in enumerate(ODD))]
