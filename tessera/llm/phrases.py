@@ -33,8 +33,8 @@ TOP_PHRASES = 2000
 #: A phrase goes if a longer one around it has at least this share, in percent, of its count.
 ABSORBED = 80
 UNKNOWN_LANGUAGE = "und"
-#: Bytes of text whose stripes are counted together in memory.
-SLICE_BYTES = 1 << 23
+#: Bytes of text whose stripes are counted together in memory. Arrays over their words take many times that room.
+SLICE_BYTES = 1 << 21
 MARK_BITS = 27
 #: Bits of the hashes by which longer phrases are counted; fewer take less room on the way.
 COUNTED_BITS = 40
@@ -76,7 +76,7 @@ def coded_words(batch: pa.RecordBatch) -> Coded:
     begins[cuts] = solid[cuts]
     starts = np.flatnonzero(begins)
     text = np.searchsorted(offsets, starts, side="right") - 1
-    piece = np.cumsum(_PIECE_ENDS[raw])[starts] + text
+    piece = np.searchsorted(np.flatnonzero(_PIECE_ENDS[raw]), starts) + text
     letters = _LOWER[raw[solid]]
     at = np.append(np.flatnonzero(begins[solid]), len(letters)).astype(np.int64)
     spelled = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(at), pa.py_buffer(letters)).dictionary_encode()

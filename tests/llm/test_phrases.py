@@ -2,9 +2,13 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
+
 from tessera.llm import phrases
+from tessera.llm.words import slices
 
 #: ASCII only: other letters keep their case.
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -72,3 +76,14 @@ def test_stripes_hold_phrases_only(spark):
 
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+def test_large_batches_take_little_memory():
+    """Made-up texts: the arrays over a slice's words stay small however large the batch is."""
+    texts = [" ".join(f"w{(i * j) % 997}" for j in range(2000)) for i in range(1, 1601)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    tracemalloc.start()
+    words = sum(len(phrases.coded_words(part).number) for part in slices([batch], "text", phrases.SLICE_BYTES))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert words == 1600 * 2000 and peak < 64 << 20
